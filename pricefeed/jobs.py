@@ -11,11 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricefeed.operators import analytics as an
+from pricefeed.operators import audits as au
 from pricefeed.operators import drift as drift_ops
 from pricefeed.operators import harmonize as harm
 from pricefeed.operators import marts
 from pricefeed.operators import payload as pl
+from pricefeed.operators import quality as q
+from pricefeed.plans import build, daily, maintenance
 from pricefeed.plans import ingest as ing
+from pricefeed.session import new_run_dir
+from pricefeed.sources import bronze, sinks
 from pricefeed.sources import tables as tb
 
 # Load time stamped on silver rows written by the ingest jobs.
@@ -190,3 +196,223 @@ def vendor_position(spark: SparkSession, folder: str) -> DataFrame:
 def price_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily price statistics per vendor."""
     return marts.price_trend(_staging(spark, folder))
+
+
+# ---------------------------------------------------------------- analytics
+
+def cheapest_vendor_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and day, the vendors at that day's lowest price."""
+    return an.cheapest_vendor_daily(_staging(spark, folder))
+
+
+def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a vendor's price of a product changed from its previous observed day."""
+    return an.price_change_events(_staging(spark, folder))
+
+
+def stale_latest_prices(
+    spark: SparkSession, folder: str, as_of: str = "2026-05-01 00:00:00", max_age_days: int = 30
+) -> DataFrame:
+    """Latest prices older than ``max_age_days`` at ``as_of``."""
+    return an.stale_latest_prices(marts.latest_per_key(_staging(spark, folder)), as_of, max_age_days)
+
+
+def price_comparison_as_of(spark: SparkSession, folder: str, as_of: str = "2026-03-31 00:00:00") -> DataFrame:
+    """The price comparison from observations up to ``as_of``."""
+    return an.price_comparison_as_of(_staging(spark, folder), as_of)
+
+
+def product_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Product names that differ only in case, spacing or Unicode form."""
+    return an.product_name_variants(_staging(spark, folder))
+
+
+def trend_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th-percentile price per vendor and day."""
+    return an.trend_price_quantiles(_staging(spark, folder))
+
+
+def approx_product_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct products per vendor, estimated with a sketch."""
+    return an.approx_product_coverage(_staging(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most observed products."""
+    return an.approx_top_products(_staging(spark, folder))
+
+
+# ---------------------------------------------------------------- checks
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows missing a product name or base price."""
+    return q.check_not_null(tb.product_price(spark, folder), ["product_name", "price_rand"], "id")
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated silver ids, and vendors repeated in the field map."""
+    return q.check_unique(tb.product_price(spark, folder), "id", tb.PRODUCT_PRICE).unionByName(
+        q.check_unique(tb.vendor_field_map(spark, folder), "vendor", tb.VENDOR_FIELD_MAP)
+    )
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver vendors without a field map, and unknown drift kinds."""
+    vendors = tb.vendor_field_map(spark, folder).select("vendor")
+    return q.check_accepted_values(tb.product_price(spark, folder), "vendor", vendors, tb.PRODUCT_PRICE).unionByName(
+        q.check_accepted_values(tb.schema_drift_log(spark, folder), "kind", list(drift_ops.DRIFT_KINDS),
+                                tb.SCHEMA_DRIFT_LOG)
+    )
+
+
+def check_drift_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Drift log rows missing the types their kind requires."""
+    return tb.schema_drift_log(spark, folder).where(q.drift_incomplete()).select("id", "vendor", "field", "kind")
+
+
+def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """All checks of staging and the marts, per table and check."""
+    models = build.build_models(tb.product_price(spark, folder), tb.schema_drift_log(spark, folder))
+    return build.quality_report(models, tb.vendor_field_map(spark, folder).select("vendor"))
+
+
+def source_freshness(
+    spark: SparkSession,
+    folder: str,
+    as_of=("2026-05-01 12:00:00", "2026-05-02 12:00:00", "2026-05-03 12:00:00"),
+) -> DataFrame:
+    """Freshness of silver for each ``as_of``."""
+    return au.source_freshness(tb.product_price(spark, folder), as_of)
+
+
+# ---------------------------------------------------------------- audits
+
+def landing_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing run, vendor and day: rows, records, blanks, rejects, usable."""
+    return au.landing_counts(_parsed(spark, folder))
+
+
+def late_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing runs that delivered older days after newer ones were loaded."""
+    return au.late_batches(_parsed(spark, folder))
+
+
+def batch_audit(spark: SparkSession, folder: str, load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
+    """One audit row per landing run."""
+    parsed = _parsed(spark, folder)
+    result = ing.ingest(parsed, tb.vendor_field_map(spark, folder), tb.schema_drift_log(spark, folder), load_time)
+    return au.batch_audit(parsed, result.harmonized, result.events)
+
+
+def unknown_vendor_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendors that send records but have no field mapping."""
+    return au.unknown_vendor_records(_parsed(spark, folder), tb.vendor_field_map(spark, folder))
+
+
+def unmapped_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmapped fields per vendor: how often, which types, likely near misses."""
+    return au.unmapped_field_profile(_mapped(spark, folder))
+
+
+def price_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor and price field, how often a present value fails to parse."""
+    return au.price_parse_failures(harm.price_field_values(_mapped(spark, folder)))
+
+
+def vendor_drift_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Drift per vendor and logical day on the landed records."""
+    parsed = _parsed(spark, folder)
+    events = ing.drift_resume(parsed, tb.schema_drift_log(spark, folder))
+    return au.vendor_drift_timeline(events, parsed)
+
+
+def silver_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations loaded more than once into silver."""
+    return au.silver_duplicate_audit(tb.product_price(spark, folder))
+
+
+# ---------------------------------------------------------------- jobs that write
+
+def _warehouse(spark: SparkSession, name: str) -> daily.Warehouse:
+    return daily.Warehouse(new_run_dir(spark, name))
+
+
+def _landed_warehouse(spark: SparkSession, folder: str, name: str) -> daily.Warehouse:
+    wh = _warehouse(spark, name)
+    bronze.land_bronze(tb.feed_records(spark, folder), wh.bronze)
+    return wh
+
+
+def bronze_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed row wrapped with its vendor and fetch time."""
+    return bronze.bronze_envelope(tb.feed_records(spark, folder))
+
+
+def land_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the feed as JSON Lines by vendor and day, then read the landing back."""
+    wh = _landed_warehouse(spark, folder, "land")
+    return daily.landed_records(spark, wh).select("vendor", "dt", "batch_id", "seq", "scraped_at", "raw_payload")
+
+
+def read_bronze_partition(
+    spark: SparkSession, folder: str, vendor: str = "kestrel_market", dt: str = "2026-06-01"
+) -> DataFrame:
+    """Landed records of one vendor and day."""
+    wh = _landed_warehouse(spark, folder, "partition")
+    return bronze.read_bronze_partition(spark, wh.bronze, vendor, dt)
+
+
+def bronze_union_scan(
+    spark: SparkSession, folder: str, start: str = "2026-05-01", end: str = "2026-05-07"
+) -> DataFrame:
+    """Landed records of all vendors over a day range, pruned by partition."""
+    wh = _landed_warehouse(spark, folder, "scan")
+    return bronze.scan_bronze(spark, wh.bronze, None, start, end).select(
+        "vendor", "dt", "batch_id", "seq", "raw_payload"
+    )
+
+
+def first_batch_of_day(feed: DataFrame, day: str) -> int:
+    """Smallest landing run that delivered logical day ``day``."""
+    return feed.where(F.col("dt") == F.lit(day).cast("date")).agg(F.min("batch_id")).first()[0]
+
+
+def run_day(
+    spark: SparkSession, folder: str, day: str = "2026-06-01", load_time: str = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Process the first landing run of ``day`` end to end; returns its silver rows."""
+    feed = tb.feed_records(spark, folder)
+    batch = first_batch_of_day(feed, day)
+    wh = _landed_warehouse(spark, folder, "run-day")
+    daily.run_day(spark, wh, batch, tb.vendor_field_map(spark, folder), tb.schema_drift_log(spark, folder),
+                  load_time)
+    return daily.read_silver(spark, wh).where(F.col("batch_id") == F.lit(batch))
+
+
+def backfill_range(
+    spark: SparkSession, folder: str, start: str = "2026-05-01", end: str = "2026-05-31",
+    load_time: str = DEFAULT_LOAD_TIME,
+) -> DataFrame:
+    """Reprocess a range of logical days in one job; returns the range's silver rows."""
+    wh = _landed_warehouse(spark, folder, "backfill")
+    daily.backfill_range(spark, wh, start, end, tb.vendor_field_map(spark, folder),
+                         tb.schema_drift_log(spark, folder), load_time)
+    return daily.read_silver(spark, wh)
+
+
+def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, check and publish staging and the marts; rows per model."""
+    out = new_run_dir(spark, "marts")
+    _, counts = build.build_marts(
+        spark, tb.product_price(spark, folder), tb.schema_drift_log(spark, folder), out,
+        tb.vendor_field_map(spark, folder).select("vendor"),
+    )
+    return counts
+
+
+def silver_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """Load silver into a warehouse, remove doubled loads in place, read it back."""
+    wh = _warehouse(spark, "dedupe")
+    sinks.append_batches(tb.product_price(spark, folder), wh.silver)
+    maintenance.rewrite_silver_deduped(spark, wh.silver)
+    return spark.read.parquet(wh.silver).select(*tb.product_price(spark, folder).columns)

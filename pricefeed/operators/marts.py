@@ -39,7 +39,11 @@ def staging_prices(silver: DataFrame) -> DataFrame:
     The effective price is the discounted price when there is one, even if
     it is higher, else the base price. ``extras`` is dropped.
     """
-    return silver.where(F.col("product_name").isNotNull() & F.col("price_rand").isNotNull()).select(
+    usable = silver.where(F.col("product_name").isNotNull() & F.col("price_rand").isNotNull())
+    if "id" not in silver.columns:
+        # Silver written by the ingest jobs is keyed by (batch_id, seq) alone.
+        usable = usable.withColumn("id", F.lit(None).cast("bigint"))
+    return usable.select(
         "id", "batch_id", "seq", "vendor", "product_name", "price_rand", "discounted_price_rand",
         "original_price_rand",
         F.coalesce("discounted_price_rand", "price_rand").cast(MONEY_TYPE).alias("effective_price_rand"),
