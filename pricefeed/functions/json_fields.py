@@ -42,12 +42,15 @@ def type_label_of(value: Column) -> Column:
     decimal is ``float`` unless it needs 19 or more digits, which only a whole
     number beyond 64 bits does in practice.
     """
-    s = F.schema_of_variant(value)
+    return label_of_schema(F.schema_of_variant(value))
+
+
+def label_of_schema(s: Column) -> Column:
+    """Type label from the ``schema_of_variant`` text of a value."""
     precision = F.regexp_extract(s, r"^DECIMAL\((\d+),0\)$", 1)
     return (
         F.when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("int"))
-        .when(s.rlike(r"^DECIMAL\(\d+,0\)$"),
-              F.when(precision.cast("int") >= 19, F.lit("int")).otherwise(F.lit("float")))
+        .when(precision != "", F.when(precision.cast("int") >= 19, F.lit("int")).otherwise(F.lit("float")))
         .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("float"))
         .when(s == "STRING", F.lit("str"))
         .when(s == "BOOLEAN", F.lit("bool"))

@@ -378,12 +378,17 @@ def first_batch_of_day(feed: DataFrame, day: str) -> int:
 
 
 def run_day(
-    spark: SparkSession, folder: str, day: str = "2026-06-01", load_time: str = DEFAULT_LOAD_TIME
+    spark: SparkSession, folder: str, day: str = "2026-06-01", load_time: str = DEFAULT_LOAD_TIME,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Process the first landing run of ``day`` end to end; returns its silver rows."""
+    """Process the first landing run of ``day`` end to end; returns its silver rows.
+
+    ``warehouse`` names a warehouse whose bronze folder already holds the
+    landed feed; without it the feed is landed into a fresh one first.
+    """
     feed = tb.feed_records(spark, folder)
     batch = first_batch_of_day(feed, day)
-    wh = _landed_warehouse(spark, folder, "run-day")
+    wh = daily.Warehouse(warehouse) if warehouse else _landed_warehouse(spark, folder, "run-day")
     daily.run_day(spark, wh, batch, tb.vendor_field_map(spark, folder), tb.schema_drift_log(spark, folder),
                   load_time)
     return daily.read_silver(spark, wh).where(F.col("batch_id") == F.lit(batch))

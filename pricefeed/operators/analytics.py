@@ -12,6 +12,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
+from pyspark.sql.types import StringType
 from pyspark.sql import functions as F
 
 from pricefeed.functions.prices import MONEY_TYPE
@@ -88,7 +89,7 @@ def price_comparison_as_of(staging: DataFrame, as_of) -> DataFrame:
     return price_comparison(latest_per_key(past))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _fold_name(names: pd.Series) -> pd.Series:
     """NFKC form, case-folded, whitespace runs to one space, ends trimmed."""
     def fold(s):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricefeed.functions.json_fields import is_blank, parse_payload_map, type_label_of, value_json_of
+from pricefeed.functions.json_fields import is_blank, label_of_schema, parse_payload_map, value_json_of
 
 RECORD_KEY = ["batch_id", "seq"]
 
@@ -36,17 +36,6 @@ def dedupe_records(feed: DataFrame) -> DataFrame:
     )
 
 
-def _field_struct(entry: Column, pos: Column) -> Column:
-    label = type_label_of(entry["value"])
-    return F.struct(
-        pos.alias("field_pos"),
-        entry["key"].alias("field"),
-        entry["value"].alias("value"),
-        label.alias("type_label"),
-        value_json_of(entry["value"], label).alias("value_json"),
-    )
-
-
 def payload_fields(payload_map: Column) -> Column:
     """Top-level fields of a parsed payload in payload order.
 
@@ -65,7 +54,21 @@ def payload_fields(payload_map: Column) -> Column:
         ),
     )
     unique_entries = F.when(F.size(distinct_keys) == F.size(keys), entries).otherwise(last_of_each)
-    return F.transform(unique_entries, lambda e, i: _field_struct(e, i))
+    # Three passes so that each per-value expression is evaluated once:
+    # the variant's schema text, then its label, then its JSON text.
+    with_schema = F.transform(unique_entries, lambda e, i: F.struct(
+        i.alias("field_pos"), e["key"].alias("field"), e["value"].alias("value"),
+        F.schema_of_variant(e["value"]).alias("schema"),
+    ))
+    with_label = F.transform(with_schema, lambda f: F.struct(
+        f["field_pos"].alias("field_pos"), f["field"].alias("field"), f["value"].alias("value"),
+        label_of_schema(f["schema"]).alias("type_label"),
+    ))
+    return F.transform(with_label, lambda f: F.struct(
+        f["field_pos"].alias("field_pos"), f["field"].alias("field"), f["value"].alias("value"),
+        f["type_label"].alias("type_label"),
+        value_json_of(f["value"], f["type_label"]).alias("value_json"),
+    ))
 
 
 def parse_records(records: DataFrame, payload: str = "raw_payload") -> DataFrame:
