@@ -20,28 +20,35 @@ from pyspark.sql.observation import Observation
 from pricefeed.session import configure_session
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``df`` with a row counter that is filled in when an action runs it."""
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def _rows(obs: Observation) -> int:
-    return int(obs.get.get("rows", 0) or 0)
+def rows_counted(obs: Observation) -> int:
+    """Rows counted by :func:`counted`; a plan the optimizer proved empty reports none."""
+    from py4j.protocol import Py4JJavaError
+
+    try:
+        return int(obs.get.get("rows", 0) or 0)
+    except Py4JJavaError:
+        return 0
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> int:
     """Write ``df`` under ``path`` partitioned by ``partition_col``, replacing
     exactly the partitions present in ``df``; returns rows written."""
     configure_session(df.sparkSession)
-    counted, obs = _counted(df, f"write-{partition_col}")
+    rows, obs = counted(df, f"write-{partition_col}")
     (
-        counted.sortWithinPartitions(partition_col)
+        rows.sortWithinPartitions(partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
-    return _rows(obs)
+    return rows_counted(obs)
 
 
 def append_batches(df: DataFrame, path: str) -> int:
@@ -52,9 +59,9 @@ def append_batches(df: DataFrame, path: str) -> int:
 def overwrite_table(df: DataFrame, path: str) -> int:
     """Replace a table whole (a full mart refresh); returns rows written."""
     configure_session(df.sparkSession)
-    counted, obs = _counted(df, "overwrite")
-    counted.write.mode("overwrite").parquet(path)
-    return _rows(obs)
+    rows, obs = counted(df, "overwrite")
+    rows.write.mode("overwrite").parquet(path)
+    return rows_counted(obs)
 
 
 def read_partitioned(spark: SparkSession, path: str, columns) -> DataFrame:
