@@ -114,3 +114,30 @@ def harmonize(record, field_map):
         amount = out["loyalty_discount_pct"]
         out["extras"]["loyalty_discount_pct"] = None if amount is None else float(amount)
     return out
+
+
+def unique_fields(text):
+    """(pos, field, value) of a usable payload; a repeated key keeps its first position, later value."""
+    status, fields = parse(text)
+    if status != "ok":
+        return None
+    return list(enumerate(fields))
+
+
+def choose(fields, fmap, target):
+    """The record's field mapped to ``target`` at the last payload position, or None."""
+    chosen = None
+    for pos, (k, v) in fields:
+        if fmap.get(k) == target:
+            chosen = (k, v)
+    return chosen
+
+
+def reject_reason(vendor, name, amounts):
+    if len(vendor) > 50:
+        return "vendor_too_long"
+    if name is not None and len(name) > 200:
+        return "name_too_long"
+    if any(a is not None and abs(a) >= Decimal(10) ** 8 for a in amounts):
+        return "price_overflow"
+    return None
