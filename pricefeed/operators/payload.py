@@ -25,9 +25,13 @@ def dedupe_records(feed: DataFrame) -> DataFrame:
 
     Copies are identical, so any one stands for all. The aggregate combines
     copies map-side before the shuffle, so even a hot group of copies sends
-    one row per task.
+    one row per task. Records without a key cannot be ordered and are left
+    out. The payload is an aggregate output rather than a grouping key, so
+    later filters on the parsed payload stay above the de-duplication and
+    each payload is parsed once.
     """
-    return feed.groupBy(*RECORD_KEY).agg(
+    keyed = feed.where(F.col("batch_id").isNotNull() & F.col("seq").isNotNull())
+    return keyed.groupBy(*RECORD_KEY).agg(
         F.any_value("vendor").alias("vendor"),
         F.any_value("dt").alias("dt"),
         F.any_value("scraped_at").alias("scraped_at"),
