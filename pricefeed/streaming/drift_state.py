@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,25 +29,36 @@ STATE_SCHEMA = "label string"
 
 
 def drift_events_of_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Drift events of one vendor field in one micro-batch, advancing its state."""
+    """Drift events of one vendor field in one micro-batch, advancing its state.
+
+    Each row's known type is the previous row's label; the first row's is the
+    state, else the seed. A row is an event where no type was known yet
+    (``new_field``) or where the known type differs (``type_change``).
+    """
     pdf = pd.concat(list(batches), ignore_index=True).sort_values(["batch_id", "seq"], kind="stable")
-    labels = pdf["type_label"].astype(object).tolist()
+    labels = pdf["type_label"].to_numpy(dtype=object)
     if state.exists:
-        known, previous = True, state.get[0]
+        known, first_previous = True, state.get[0]
     else:
         known = bool(pdf["seed_known"].iloc[0])
-        previous = pdf["seed_type"].iloc[0] if known else None
-    rows = []
-    for label, b, s, pos in zip(labels, pdf["batch_id"], pdf["seq"], pdf["field_pos"]):
-        if not known:
-            rows.append((b, s, NEW_FIELD, None, label, pos))
-        elif previous != label:
-            rows.append((b, s, TYPE_CHANGE, previous, label, pos))
-        known, previous = True, label
-    state.update((previous,))
-    out = pd.DataFrame(rows, columns=["batch_id", "seq", "kind", "old_type", "new_type", "field_pos"])
-    out.insert(2, "vendor", key[0])
-    out.insert(3, "field", key[1])
+        first_previous = pdf["seed_type"].iloc[0] if known else None
+    previous = np.empty(len(labels), dtype=object)
+    previous[0] = first_previous
+    previous[1:] = labels[:-1]
+    new = np.zeros(len(labels), dtype=bool)
+    new[0] = not known
+    event = new | (previous != labels)
+    out = pd.DataFrame({
+        "batch_id": pdf["batch_id"].to_numpy()[event],
+        "seq": pdf["seq"].to_numpy()[event],
+        "vendor": key[0],
+        "field": key[1],
+        "kind": np.where(new[event], NEW_FIELD, TYPE_CHANGE),
+        "old_type": np.where(new[event], None, previous[event]),
+        "new_type": labels[event],
+        "field_pos": pdf["field_pos"].to_numpy()[event],
+    })
+    state.update((labels[-1],))
     yield out[EVENT_COLUMNS]
 
 
