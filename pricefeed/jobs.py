@@ -272,7 +272,8 @@ def check_drift_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All checks of staging and the marts, per table and check."""
-    models = build.build_models(tb.product_price(spark, folder), tb.schema_drift_log(spark, folder))
+    models = build.build_models(tb.product_price(spark, folder), tb.schema_drift_log(spark, folder),
+                                materialized=True)
     return build.quality_report(models, tb.vendor_field_map(spark, folder).select("vendor"))
 
 
