@@ -422,3 +422,15 @@ def silver_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     sinks.append_batches(tb.product_price(spark, folder), wh.silver)
     maintenance.rewrite_silver_deduped(spark, wh.silver)
     return spark.read.parquet(wh.silver).select(*tb.product_price(spark, folder).columns)
+
+
+def price_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and day, the spread between the vendors' prices."""
+    return an.price_dispersion(_staging(spark, folder))
+
+
+def quarantine_summary(spark: SparkSession, folder: str, load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Per vendor, logical day and reason, the landed records kept out of silver."""
+    parsed = _parsed(spark, folder)
+    result = ing.ingest(parsed, tb.vendor_field_map(spark, folder), tb.schema_drift_log(spark, folder), load_time)
+    return au.quarantine_summary(parsed, result.harmonized)

@@ -169,3 +169,29 @@ def approx_top_products(staging: DataFrame, k: int = 20) -> DataFrame:
     top = counts.orderBy(F.desc("approx_count"), F.asc("product_name")).limit(k)
     w = Window.orderBy(F.desc("approx_count"), F.asc("product_name"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "product_name", "approx_count")
+
+
+def price_dispersion(staging: DataFrame) -> DataFrame:
+    """Per product and UTC day: how far apart the vendors' prices are.
+
+    Each vendor's day price is its lowest effective price that day; the
+    spread is the highest minus the lowest vendor price, and the relative
+    spread divides it by the lowest (null when the lowest is not positive).
+    Reduced to one row per product, day and vendor before grouping by day.
+    """
+    per_vendor = with_price_date(staging).groupBy("product_name", "price_date", "vendor").agg(
+        F.min("effective_price_rand").alias("p")
+    )
+    daily = per_vendor.groupBy("product_name", "price_date").agg(
+        F.count(F.lit(1)).alias("vendors"),
+        F.min("p").alias("low"),
+        F.max("p").alias("high"),
+    )
+    return daily.select(
+        "product_name", "price_date", "vendors",
+        F.col("low").cast(MONEY_TYPE).alias("lowest_price_rand"),
+        F.col("high").cast(MONEY_TYPE).alias("highest_price_rand"),
+        (F.col("high") - F.col("low")).cast(PREMIUM_TYPE).alias("spread_rand"),
+        F.when(F.col("low") > 0, ((F.col("high") - F.col("low")) / F.col("low")).cast("double"))
+        .alias("relative_spread"),
+    )

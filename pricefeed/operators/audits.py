@@ -183,3 +183,20 @@ def source_freshness(silver: DataFrame, as_of_values) -> DataFrame:
         .when(F.col("age_hours") <= STALE_HOURS, F.lit("warn"))
         .otherwise(F.lit("error")),
     )
+
+
+def quarantine_summary(parsed: DataFrame, harmonized: DataFrame) -> DataFrame:
+    """Per vendor, logical day and reason: records held back from silver.
+
+    Reasons are the payload triage (``malformed``, ``not_object``) and the
+    silver limits (``vendor_too_long``, ``name_too_long``, ``price_overflow``).
+    """
+    bad_payload = parsed.where(F.col("payload_status").isin(MALFORMED, NOT_OBJECT)).select(
+        "vendor", "dt", F.col("payload_status").alias("reason")
+    )
+    over_limits = harmonized.where(F.col("reject_reason").isNotNull()).select(
+        "vendor", "dt", F.col("reject_reason").alias("reason")
+    )
+    return bad_payload.unionByName(over_limits).groupBy("vendor", "dt", "reason").agg(
+        F.count(F.lit(1)).alias("records")
+    )

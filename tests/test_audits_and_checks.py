@@ -131,3 +131,27 @@ def test_touched_groups_and_mark(spark, folder):
     assert touched == want
     empty = marts.price_trend(staging.where(F.col("ingested_at") <= F.lit(dt.datetime(2025, 1, 1))))
     assert incremental.read_mark(empty) == dt.datetime(1900, 1, 1)
+
+
+def test_quarantine_summary(spark, folder):
+    days = {}
+    con = duckdb.connect()
+    for b, s, d in con.execute(f"select batch_id, seq, dt from '{folder}/feed_records.parquet'").fetchall():
+        days[(b, s)] = d
+    fm = _field_map(folder)
+    want = collections.Counter()
+    for r in _records(folder):
+        status, _ = brute.parse(r["raw_payload"])
+        day = days[(r["batch_id"], r["seq"])]
+        if status in ("malformed", "not_object"):
+            want[(r["vendor"], day, status)] += 1
+        elif status == "ok":
+            h = brute.harmonize(r, fm)
+            reason = brute.reject_reason(
+                r["vendor"], h["product_name"],
+                [h[t] for t in ("price_rand", "discounted_price_rand", "original_price_rand")],
+            )
+            if reason:
+                want[(r["vendor"], day, reason)] += 1
+    got = {(r.vendor, r.dt, r.reason): r.records for r in jobs.quarantine_summary(spark, folder).collect()}
+    assert got == dict(want)
