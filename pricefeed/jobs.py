@@ -20,7 +20,7 @@ from pricefeed.operators import payload as pl
 from pricefeed.operators import quality as q
 from pricefeed.plans import build, daily, maintenance
 from pricefeed.plans import ingest as ing
-from pricefeed.session import new_run_dir
+from pricefeed.session import materialize, new_run_dir
 from pricefeed.sources import bronze, sinks
 from pricefeed.sources import tables as tb
 
@@ -30,8 +30,15 @@ DEFAULT_LOAD_TIME = "2026-07-15 00:00:00"
 
 # ---------------------------------------------------------------- landed records
 
-def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return ing.prepare_records(tb.feed_records(spark, folder))
+def _parsed(spark: SparkSession, folder: str, shared: bool = False) -> DataFrame:
+    """De-duplicated, parsed and triaged records.
+
+    ``shared``: the caller reads the parsed records in more than one branch
+    (drift and mapping), so they are parsed once into the checkpoint folder
+    instead of once per branch.
+    """
+    parsed = ing.prepare_records(tb.feed_records(spark, folder))
+    return materialize(parsed) if shared else parsed
 
 
 def bronze_dedupe(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +83,7 @@ def drift_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 def drift_record_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Per usable record, the fields that drifted on it, in payload order."""
-    parsed = _parsed(spark, folder)
+    parsed = _parsed(spark, folder, shared=True)
     events = ing.drift_resume(parsed, tb.schema_drift_log(spark, folder))
     rows = drift_ops.attach_flags(pl.usable(parsed).select("batch_id", "seq", "vendor"),
                                   drift_ops.record_flags(events), "drift_fields")
@@ -141,7 +148,8 @@ def normalize_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, folder: str, load_time: str = DEFAULT_LOAD_TIME) -> ing.IngestResult:
     return ing.ingest(
-        _parsed(spark, folder), tb.vendor_field_map(spark, folder), tb.schema_drift_log(spark, folder), load_time
+        _parsed(spark, folder, shared=True), tb.vendor_field_map(spark, folder), tb.schema_drift_log(spark, folder),
+        load_time,
     )
 
 
@@ -300,7 +308,7 @@ def late_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_audit(spark: SparkSession, folder: str, load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
     """One audit row per landing run."""
-    parsed = _parsed(spark, folder)
+    parsed = _parsed(spark, folder, shared=True)
     result = ing.ingest(parsed, tb.vendor_field_map(spark, folder), tb.schema_drift_log(spark, folder), load_time)
     return au.batch_audit(parsed, result.harmonized, result.events)
 
@@ -322,7 +330,7 @@ def price_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def vendor_drift_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Drift per vendor and logical day on the landed records."""
-    parsed = _parsed(spark, folder)
+    parsed = _parsed(spark, folder, shared=True)
     events = ing.drift_resume(parsed, tb.schema_drift_log(spark, folder))
     return au.vendor_drift_timeline(events, parsed)
 
@@ -431,6 +439,6 @@ def price_dispersion(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, folder: str, load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
     """Per vendor, logical day and reason, the landed records kept out of silver."""
-    parsed = _parsed(spark, folder)
+    parsed = _parsed(spark, folder, shared=True)
     result = ing.ingest(parsed, tb.vendor_field_map(spark, folder), tb.schema_drift_log(spark, folder), load_time)
     return au.quarantine_summary(parsed, result.harmonized)
