@@ -108,3 +108,20 @@ def test_silver_dedupe_keeps_first_load(spark, sf001):
     got = jobs.silver_dedupe(spark, sf001)
     assert got.count() == tb.product_price(spark, sf001).select("batch_id", "seq").distinct().count()
     assert got.groupBy("batch_id", "seq").count().where("count > 1").count() == 0
+
+
+def test_daily_runs_in_order_use_their_own_drift_log(spark, sf0001, scratch_dir):
+    feed = tb.feed_records(spark, sf0001)
+    batches = [r[0] for r in feed.select("batch_id").distinct().orderBy("batch_id").limit(4).collect()]
+    wh = daily.Warehouse(scratch_dir)
+    bronze.land_bronze(feed.where(F.col("batch_id").isin(batches)), wh.bronze)
+    field_map, log = tb.vendor_field_map(spark, sf0001), tb.schema_drift_log(spark, sf0001)
+    for b in batches:
+        daily.run_day(spark, wh, b, field_map, log, jobs.DEFAULT_LOAD_TIME)
+    assert sorted(r[0] for r in spark.read.parquet(wh.runs).select("batch_id").collect()) == batches
+    got = daily.read_silver(spark, wh)
+    want = _accepted(spark, sf0001).where(F.col("batch_id").isin(batches))
+    assert compare.diff(compare.spark_rows(_by_value(got)), compare.spark_rows(_by_value(want))) == ""
+    events = daily.read_drift_log(spark, wh).drop("detected_at")
+    want_events = jobs.drift_resume(spark, sf0001).where(F.col("batch_id").isin(batches))
+    assert compare.diff(compare.spark_rows(events), compare.spark_rows(want_events.select(*events.columns))) == ""
