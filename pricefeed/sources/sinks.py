@@ -70,12 +70,12 @@ def read_partitioned(spark: SparkSession, path: str, columns) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table has been written at ``path``."""
+def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when a table of format ``fmt`` has been written at ``path``."""
     from pyspark.errors import AnalysisException
 
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(fmt).load(path).schema
     except AnalysisException:
         return False
     return True
