@@ -29,7 +29,7 @@ FOLDED_FIELDS = (LOYALTY,)
 # Keys that folding never adds to extras.
 NEVER_FOLDED = ("id", "ingested_at")
 
-# Silver contract limits.
+# Limits of the silver table columns.
 MAX_VENDOR_LENGTH = 50
 MAX_NAME_LENGTH = 200
 REJECT_REASONS = ("vendor_too_long", "name_too_long", "price_overflow")

@@ -3,7 +3,7 @@
 The chain is: de-duplicate ``(batch_id, seq)`` -> parse each payload once
 -> drift window over the field observations -> map fields, parse prices,
 capture extras -> join the sparse drift flags back -> apply the silver
-limits. Rows never pass through the driver; the boundaries are shuffles.
+limits. Rows never pass through the Spark driver; the boundaries are shuffles.
 """
 
 from __future__ import annotations
