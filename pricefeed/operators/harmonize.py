@@ -94,12 +94,12 @@ def price_field_values(mapped: DataFrame, currency_chars: str = CURRENCY_CHARS)
     )
 
 
-def _folded_entries(fields: Column, fmap: Column, unmapped: Column, currency_chars: str) -> list[Column]:
+def _folded_entries(chosen: dict[str, Column], unmapped: Column, currency_chars: str) -> list[Column]:
     out = []
     for target in FOLDED_FIELDS:
         if target in NEVER_FOLDED:
             continue
-        c = chosen_field(fields, fmap, target)
+        c = chosen[target]
         amount = normalize_price(c["value"], c["type_label"], currency_chars)
         already = F.exists(unmapped, lambda f: f["field"] == F.lit(target))
         entry = F.struct(
@@ -110,11 +110,27 @@ def _folded_entries(fields: Column, fmap: Column, unmapped: Column, currency_cha
     return out
 
 
+def _with_choices(mapped: DataFrame) -> DataFrame:
+    """Pick each canonical field's raw field and the unmapped fields once per record.
+
+    Later expressions read these columns several times; computing them in
+    their own projection keeps each array scan to one evaluation.
+    """
+    fields, fmap = F.col("fields"), F.col("fmap")
+    cols = {f"_pick_{t}": chosen_field(fields, fmap, t) for t in CANONICAL_FIELDS}
+    cols["_unmapped"] = unmapped_fields(fields, fmap)
+    return mapped.withColumns(cols)
+
+
 def extras_columns(fields: Column, fmap: Column, currency_chars: str = CURRENCY_CHARS) -> dict[str, Column]:
     """``extras`` (folded), ``captured_extras`` (unfolded) and ``unmapped_count``."""
-    unmapped = unmapped_fields(fields, fmap)
+    chosen = {t: chosen_field(fields, fmap, t) for t in FOLDED_FIELDS}
+    return _extras_from(unmapped_fields(fields, fmap), chosen, currency_chars)
+
+
+def _extras_from(unmapped: Column, chosen: dict[str, Column], currency_chars: str) -> dict[str, Column]:
     captured = F.transform(unmapped, lambda f: F.struct(f["field"].alias("field"), f["value_json"].alias("value_json")))
-    folded = F.concat(captured, *_folded_entries(fields, fmap, unmapped, currency_chars))
+    folded = F.concat(captured, *_folded_entries(chosen, unmapped, currency_chars))
     return {
         "extras": object_text(folded),
         "captured_extras": object_text(captured),
@@ -135,17 +151,19 @@ def harmonize(
     a name that is not a JSON string is null. The later of two raw fields
     sharing a target wins even when its value is null.
     """
-    fields, fmap = F.col("fields"), F.col("fmap")
-    name = chosen_field(fields, fmap, PRODUCT_NAME)
+    picked = _with_choices(mapped)
+    pick = {t: F.col(f"_pick_{t}") for t in CANONICAL_FIELDS}
+    name = pick[PRODUCT_NAME]
     cols: dict[str, Column] = {
         PRODUCT_NAME: F.when(name["type_label"] == "str", F.try_variant_get(name["value"], "$", "string")),
     }
     for target in PRICE_FIELDS:
-        c = chosen_field(fields, fmap, target)
+        c = pick[target]
         cols[f"{target}_amount"] = normalize_price(c["value"], c["type_label"], currency_chars)
-    out = mapped.withColumns(cols)
+    cols.update(_extras_from(F.col("_unmapped"), pick, currency_chars))
+    out = picked.withColumns(cols)
     out = out.withColumns({t: to_money(F.col(f"{t}_amount")) for t in PRICE_FIELDS})
-    return out.withColumns(extras_columns(fields, fmap, currency_chars))
+    return out.drop("_unmapped", *[f"_pick_{t}" for t in CANONICAL_FIELDS])
 
 
 def reject_reason(vendor: Column, name: Column, amounts: list[Column]) -> Column:
