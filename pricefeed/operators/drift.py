@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricefeed.session import materialize
+
 NEW_FIELD = "new_field"
 TYPE_CHANGE = "type_change"
 DRIFT_KINDS = (NEW_FIELD, TYPE_CHANGE)
@@ -89,6 +91,12 @@ def detect_drift(
         F.row_number().over(in_chunk).alias("_rn"),
         F.last("type_label").over(whole_chunk).alias("_last"),
     )
+    # Only chunk heads and changes inside chunks matter from here on: a few
+    # rows per chunk plus the actual drift. They are stored once, so the
+    # parse and the first pass are not repeated for the two uses below.
+    scanned = materialize(scanned.where(
+        (F.col("_rn") == 1) | ~F.col("_prev").eqNullSafe(F.col("type_label"))
+    ))
 
     inner_changes = scanned.where(
         (F.col("_rn") > 1) & ~F.col("_prev").eqNullSafe(F.col("type_label"))
