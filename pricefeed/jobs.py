@@ -111,8 +111,8 @@ def drift_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drift_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every logged drift event, ranked newest first."""
-    return marts.drift_feed(tb.schema_drift_log(spark, folder))
+    """Every logged drift event, ranked newest first, published as a table."""
+    return _published(spark, "gold_schema_drift_summary", marts.drift_feed(tb.schema_drift_log(spark, folder)))
 
 
 # ---------------------------------------------------------------- harmonization
@@ -179,9 +179,20 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     return marts.latest_per_key(_staging(spark, folder))
 
 
+def _published(spark: SparkSession, name: str, df: DataFrame, partition_col: str | None = None) -> DataFrame:
+    """Write a mart as a table in a fresh folder (whole, or by partition) and read it back."""
+    path = f"{new_run_dir(spark, name)}/{name}"
+    if partition_col is None:
+        sinks.overwrite_table(df, path)
+    else:
+        sinks.replace_partitions(df, path, partition_col)
+    return spark.read.parquet(path).select(*df.columns)
+
+
 def price_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest price per product and vendor with the premium over the cheapest."""
-    return marts.price_comparison(marts.latest_per_key(_staging(spark, folder)))
+    """Latest price per product and vendor with the premium over the cheapest, published as a table."""
+    comparison = marts.price_comparison(marts.latest_per_key(_staging(spark, folder)))
+    return _published(spark, "gold_price_comparison", marts.comparison_ordered(comparison))
 
 
 def vendor_premium_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,14 +207,15 @@ def discount_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vendor_position(spark: SparkSession, folder: str) -> DataFrame:
-    """Vendor leaderboard by wins, premiums and discount coverage."""
-    latest = marts.latest_per_key(_staging(spark, folder))
-    return marts.vendor_position(marts.price_comparison(latest), latest)
+    """Vendor leaderboard by wins, premiums and discount coverage, published as a table."""
+    latest = materialize(marts.latest_per_key(_staging(spark, folder)))
+    position = marts.vendor_position(marts.price_comparison(latest), latest)
+    return _published(spark, "gold_vendor_position", marts.vendor_position_ordered(position))
 
 
 def price_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily price statistics per vendor."""
-    return marts.price_trend(_staging(spark, folder))
+    """Daily price statistics per vendor, published as a table partitioned by day."""
+    return _published(spark, "gold_price_trend", marts.price_trend(_staging(spark, folder)), "price_date")
 
 
 # ---------------------------------------------------------------- analytics
