@@ -41,13 +41,14 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> int:
     exactly the partitions present in ``df``; returns rows written."""
     configure_session(df.sparkSession)
     rows, obs = counted(df, f"write-{partition_col}")
-    (
-        rows.sortWithinPartitions(partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    writer = rows.sortWithinPartitions(partition_col).write.partitionBy(partition_col)
+    # A new table has nothing to replace: a plain append creates it without
+    # the folder-by-folder commit of a dynamic overwrite.
+    if table_exists(df.sparkSession, path):
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.parquet(path)
     return rows_counted(obs)
 
 
