@@ -180,12 +180,12 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, name: str, df: DataFrame, partition_col: str | None = None) -> DataFrame:
-    """Write a mart as a table in a fresh folder (whole, or by partition) and read it back."""
+    """Write a mart as a table in a fresh folder (whole, or by day) and read it back."""
     path = f"{new_run_dir(spark, name)}/{name}"
     if partition_col is None:
         sinks.overwrite_table(df, path)
     else:
-        sinks.replace_partitions(df, path, partition_col)
+        sinks.replace_partitions(df, path, partition_col, clustered=True)
     return spark.read.parquet(path).select(*df.columns)
 
 

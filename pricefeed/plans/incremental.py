@@ -63,7 +63,7 @@ def read_mark(trend: DataFrame):
 def persist_dates(merged: DataFrame, dates: DataFrame, path: str) -> int:
     """Rewrite the stored trend's partitions for ``dates`` from ``merged``."""
     rows = merged.join(dates.select("price_date").distinct(), "price_date", "left_semi")
-    return replace_partitions(rows.select(*TREND_COLUMNS), path, "price_date")
+    return replace_partitions(rows.select(*TREND_COLUMNS), path, "price_date", clustered=True)
 
 
 def read_trend(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +76,7 @@ def refresh_stored_trend(spark: SparkSession, staging: DataFrame, path: str) ->
     Builds it whole when it does not exist yet. Returns the stored trend.
     """
     if not table_exists(spark, path):
-        replace_partitions(price_trend(staging), path, "price_date")
+        replace_partitions(price_trend(staging), path, "price_date", clustered=True)
         return read_trend(spark, path)
     stored = read_trend(spark, path)
     mark = read_mark(stored)
@@ -87,5 +87,5 @@ def refresh_stored_trend(spark: SparkSession, staging: DataFrame, path: str) ->
     merged = replace_by_key(stored, delta, "trend_key")
     rows = merged.join(touched.select("price_date").distinct(), "price_date", "left_semi")
     staged = materialize(rows)
-    replace_partitions(staged.select(*TREND_COLUMNS), path, "price_date")
+    replace_partitions(staged.select(*TREND_COLUMNS), path, "price_date", clustered=True)
     return read_trend(spark, path)

@@ -36,12 +36,19 @@ def rows_counted(obs: Observation) -> int:
         return 0
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> int:
+def replace_partitions(df: DataFrame, path: str, partition_col: str, clustered: bool = False) -> int:
     """Write ``df`` under ``path`` partitioned by ``partition_col``, replacing
-    exactly the partitions present in ``df``; returns rows written."""
+    exactly the partitions present in ``df``; returns rows written.
+
+    ``clustered`` gathers each partition's rows into one task first, giving
+    one file per partition; use it only where a partition is small by
+    construction (a mart's day), never for data whose partitions grow with
+    volume (a landing run of silver).
+    """
     configure_session(df.sparkSession)
     rows, obs = counted(df, f"write-{partition_col}")
-    writer = rows.sortWithinPartitions(partition_col).write.partitionBy(partition_col)
+    laid_out = rows.repartition(partition_col) if clustered else rows.sortWithinPartitions(partition_col)
+    writer = laid_out.write.partitionBy(partition_col)
     # A new table has nothing to replace: a plain append creates it without
     # the folder-by-folder commit of a dynamic overwrite.
     if table_exists(df.sparkSession, path):
