@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricefeed.llm.scratch import scratch_tables, settled
+from pricefeed.llm.scratch import scratch_tables, settled, small_side
 from pricefeed.llm.words import lists, sliced, words
 
 #: Words of a block, hashed terms, latent dimensions, items that are searched in one pass.
@@ -201,4 +201,5 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_shared: float
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain an item of ``benchmark``."""
-    return docs.join(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    found = small_side(benchmark_matches(docs, benchmark).select("doc_id").distinct())
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)

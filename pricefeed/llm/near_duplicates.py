@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefeed.llm.components import connected_components
-from pricefeed.llm.scratch import scratch_tables, settled
+from pricefeed.llm.scratch import scratch_tables, settled, small_side
 from pricefeed.llm.words import chain, lists, mix, sliced, u64, words
 
 #: At a similarity of 0.8 a pair shares no band with a probability of 9 in a million.
@@ -140,7 +140,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         keys = same_set.select("id", F.explode("bands").alias("key"))
         hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("other")).where("hub < other").select("key", "hub")
         spokes = store(keys.join(hubs, "key").where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct())
-        wanted = spokes.select("a").union(spokes.select("b")).distinct()
+        wanted = small_side(store(spokes.select("a").union(spokes.select("b")).distinct()))
         sets = store(texts.join(wanted, texts.doc_id == wanted.a).select("doc_id", "text").mapInArrow(sliced(_with_sets(shingle_words)), "id long, items array<long>").distinct())
 
         reach = 1 - percent / 100
@@ -195,6 +195,6 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
 
     Rows that repeat both doc_id and text are reduced to one.
     """
-    gone = near_duplicates(docs, shingle_words, percent).where("not kept").select("doc_id").distinct()
+    gone = small_side(near_duplicates(docs, shingle_words, percent).where("not kept").select("doc_id").distinct())
     kept = docs.join(gone, "doc_id", "left_anti").withColumn("_text_hash", F.xxhash64("text"))
     return kept.dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)

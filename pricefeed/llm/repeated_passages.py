@@ -170,12 +170,12 @@ def without_repeats(docs: DataFrame, window: int = 13, with_text: bool = False)
         names = firsts.select("doc_id", F.explode("marks").alias("name"))
         common = names.groupBy("name").count().where("count > 1").select("name")
         shared = names.join(common, "name").groupBy("doc_id").agg(F.collect_set("name").alias("shared"))
-        suspects = store(texts.join(shared, "doc_id"))
+        suspects = store(texts.join(store(shared), "doc_id"))
 
         passages = store(suspects.mapInArrow(sliced(_suspected(window)), "passage long, doc_id long, start int"))
         sources = passages.groupBy("passage").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
         repeats = passages.join(sources.drop("last"), "passage").where("doc_id > source")
-        repeats = repeats.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+        repeats = store(repeats.groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
         cut = suspects.join(repeats, "doc_id").select("doc_id", "text", "starts").mapInArrow(
             sliced(_cut(window)), "doc_id long, kept_sha256 string, n_removed long, cut_sha256 string, kept_text string"
         )

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricefeed.session import shared_dir
 
@@ -26,6 +27,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         nonlocal made
         made += 1
         df.write.parquet(f"{root}/{made}")
+        _release_shuffles(spark)
         return spark.read.schema(df.schema).parquet(f"{root}/{made}")
 
     try:
@@ -35,6 +37,20 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def _release_shuffles(spark: SparkSession) -> None:
+    """Free the executors' disks of shuffle files that no table needs any more.
+
+    Spark deletes them once the driver's garbage collector finds them unused, and
+    a driver with little to do may not collect for hours.
+    """
+    spark._jvm.System.gc()
+
+
+def small_side(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``rows`` rows, else as it is; for narrow stored tables."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def settled(df: DataFrame) -> DataFrame:
     """The rows computed and kept in the shared checkpoint folder, without their history."""
     shared_dir(df.sparkSession)
