@@ -159,7 +159,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 10_000, rounds: int =
     labelled = np.flatnonzero(~np.isnan(good.astype(float)))
     if len(np.unique(good[labelled])) < 2 or len(labelled) < 20:
         return QualityModel(np.zeros(TERMS + 1), np.zeros(_MEASURES + SOURCES + LANGUAGES + 1), np.array([0, 0, 0, 9.0]))
-    held = labelled[::4]
+    held = np.random.default_rng(5).permutation(labelled)[::4]
     fit, pool = np.setdiff1d(labelled, held), np.setdiff1d(np.arange(len(good)), labelled)
 
     terms = rows["terms"].combine_chunks()
