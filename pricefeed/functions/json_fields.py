@@ -30,28 +30,48 @@ WHITESPACE_CLASS = r"[\s\x{1C}-\x{1F}]"
 
 
 def parse_payload_map(text: Column) -> Column:
-    """``map<string, variant>`` of a JSON object text; null when it is not one."""
-    return F.from_json(text, "map<string,variant>", STRICT_JSON)
+    """``map<string, variant>`` of a text that is exactly one JSON object; else null."""
+    return _only_value(text, "map<string,variant>")
 
 
-def type_label_of(value: Column) -> Column:
+def is_one_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value."""
+    return _only_value(text, "variant").isNotNull()
+
+
+def _only_value(text: Column, kind: str) -> Column:
+    """The text parsed as ``kind``, null if anything but white space is left over.
+
+    The parser stops after the first value, so the text is put between an opening
+    and an end mark that only a whole value lets it reach. A text that closes
+    the array itself and opens another one would get there too; it can't do so
+    inside an object, which is tried where the text holds such a place.
+    """
+    framed = F.from_json(F.concat(F.lit('{"p":['), text, F.lit('],"end":1}')), f"p array<{kind}>, end int", STRICT_JSON)
+    nested = F.from_json(F.concat(F.lit('{"p":{"v":'), text, F.lit('},"end":1}')), "end int", STRICT_JSON)
+    whole = (framed["end"] == 1) & (F.size(framed["p"]) == 1) & (~text.rlike(r"\]\s*,") | (nested["end"] == 1))
+    return F.when(whole, framed["p"][0])
+
+
+def parse_payload_texts(text: Column) -> Column:
+    """``map<string, string>`` of an object's values as written: numbers and nested values keep their digits."""
+    return F.from_json(text, "map<string,string>", STRICT_JSON)
+
+
+def type_label_of(value: Column, text: Column) -> Column:
     """Type label of a variant value, following its JSON token.
 
-    Whole-number tokens are ``int``; tokens with a fraction or exponent are
-    ``float``. The variant keeps ``22.0`` as a scale-0 decimal, so a scale-0
-    decimal is ``float`` unless it needs 19 or more digits, which only a whole
-    number beyond 64 bits does in practice.
+    ``text`` is the value as written: a number with a fraction or an exponent is
+    ``float``, any other ``int``, whatever its size.
     """
-    return label_of_schema(F.schema_of_variant(value))
+    return label_of_schema(F.schema_of_variant(value), text)
 
 
-def label_of_schema(s: Column) -> Column:
-    """Type label from the ``schema_of_variant`` text of a value."""
-    precision = F.regexp_extract(s, r"^DECIMAL\((\d+),0\)$", 1)
+def label_of_schema(s: Column, text: Column) -> Column:
+    """Type label from the ``schema_of_variant`` text of a value and the value as written."""
+    number = s.startswith("DECIMAL") | s.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
     return (
-        F.when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("int"))
-        .when(precision != "", F.when(precision.cast("int") >= 19, F.lit("int")).otherwise(F.lit("float")))
-        .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("float"))
+        F.when(number, F.when(text.rlike("[.eE]"), F.lit("float")).otherwise(F.lit("int")))
         .when(s == "STRING", F.lit("str"))
         .when(s == "BOOLEAN", F.lit("bool"))
         .when(s == "VOID", F.lit("NoneType"))
@@ -61,10 +81,17 @@ def label_of_schema(s: Column) -> Column:
     )
 
 
-def value_json_of(value: Column, label: Column) -> Column:
-    """Compact JSON text of a value; floats keep a fraction (``22.0``, not ``22``)."""
-    text = F.to_json(value)
-    return F.when((label == "float") & text.rlike(r"^-?\d+$"), F.concat(text, F.lit(".0"))).otherwise(text)
+def value_json_of(value: Column, label: Column, text: Column) -> Column:
+    """Compact JSON text of a value; numbers keep their form at every depth (``22.0``, not ``22``).
+
+    A float of its own comes from the variant, which holds up to 38 digits.
+    """
+    own = F.to_json(value)
+    return (
+        F.when(label.isin("int", "list", "dict"), text)
+        .when((label == "float") & own.rlike(r"^-?\d+$"), F.concat(own, F.lit(".0")))
+        .otherwise(own)
+    )
 
 
 def json_string(name: Column) -> Column:

@@ -22,6 +22,7 @@ NUMERAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 # Exact price amounts before any column limit.
 PRICE_TYPE = "decimal(20,2)"
+BEYOND_PRICES = "999999999999999999.99"
 # Money as stored in silver and the marts.
 MONEY_TYPE = "decimal(10,2)"
 # Money columns hold amounts strictly below this in absolute value.
@@ -56,6 +57,12 @@ def normalize_price(value: Column, label: Column, currency_chars: str = CURRENCY
     )
 
 
+def is_numeral(value: Column, label: Column, currency_chars: str = CURRENCY_CHARS) -> Column:
+    """True for numbers and for text that is a plain numeral once cleaned, however large."""
+    text = clean_price_text(F.try_variant_get(value, "$", "string"), currency_chars)
+    return label.isin("int", "float") | ((label == "str") & text.rlike(NUMERAL_PATTERN))
+
+
 def to_money(amount: Column) -> Column:
     """Amount as money, ``decimal(10,2)``; null when it does not fit."""
     return amount.try_cast(MONEY_TYPE)

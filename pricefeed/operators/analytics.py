@@ -20,10 +20,6 @@ from pricefeed.operators.marts import PREMIUM_TYPE, latest_per_key, price_compar
 
 # Rank accuracy of the daily quantile sketch: error at most n / 10,000 ranks.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-product sketch.
-DISTINCT_RSD = 0.01
-# Below this sketch estimate, distinct products are counted exactly.
-EXACT_DISTINCT_BELOW = 5_000
 
 
 def with_price_date(staging: DataFrame) -> DataFrame:
@@ -133,28 +129,15 @@ def trend_price_quantiles(staging: DataFrame, accuracy: int = QUANTILE_ACCURACY)
 
 
 def approx_product_coverage(staging: DataFrame) -> DataFrame:
-    """Distinct products per vendor from a HyperLogLog++ sketch.
+    """Distinct products and rows per vendor.
 
-    Vendors whose estimate is small get an exact distinct count instead, so
-    small catalogues are reported exactly; the exact pass only touches
-    those vendors' rows.
+    Counted exactly: rows are first reduced to one per vendor and product,
+    before the shuffle too, so a large vendor costs no more than its catalogue.
     """
-    sketch = staging.groupBy("vendor").agg(
-        F.approx_count_distinct("product_name", DISTINCT_RSD).alias("estimate"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    small = sketch.where(F.col("estimate") < EXACT_DISTINCT_BELOW).select("vendor")
-    exact = (
-        staging.join(small, "vendor", "left_semi")
-        .groupBy("vendor", "product_name").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("product_name").isNotNull())
-        .groupBy("vendor").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return sketch.join(exact, "vendor", "left").select(
-        "vendor",
-        F.when(F.col("estimate") < EXACT_DISTINCT_BELOW, F.coalesce("exact", F.lit(0)))
-        .otherwise(F.col("estimate")).cast("double").alias("approx_products"),
-        F.col("rows").cast("bigint").alias("rows"),
+    per_product = staging.groupBy("vendor", "product_name").agg(F.count(F.lit(1)).alias("n"))
+    return per_product.groupBy("vendor").agg(
+        F.count("product_name").cast("double").alias("approx_products"),
+        F.sum("n").cast("bigint").alias("rows"),
     )
 
 

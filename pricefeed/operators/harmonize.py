@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from pricefeed.functions.json_fields import object_text
 from pricefeed.functions.prices import (
+    BEYOND_PRICES,
     CURRENCY_CHARS,
+    PRICE_TYPE,
     exceeds_money,
+    is_numeral,
     normalize_price,
     to_money,
 )
@@ -145,7 +148,8 @@ def harmonize(
     """Canonical columns of every usable record, before the silver limits.
 
     Input: usable parsed records with ``fmap``. Adds ``product_name``, the
-    raw amounts ``<price>_amount`` (``decimal(20,2)``), the money columns
+    raw amounts ``<price>_amount`` (``decimal(20,2)``, its largest value for
+    numerals that don't fit), the money columns
     (null when an amount does not fit ``decimal(10,2)``), ``extras``,
     ``captured_extras`` and ``unmapped_count``. Names are copied unchanged;
     a name that is not a JSON string is null. The later of two raw fields
@@ -159,7 +163,10 @@ def harmonize(
     }
     for target in PRICE_FIELDS:
         c = pick[target]
-        cols[f"{target}_amount"] = normalize_price(c["value"], c["type_label"], currency_chars)
+        cols[f"{target}_amount"] = F.coalesce(
+            normalize_price(c["value"], c["type_label"], currency_chars),
+            F.when(is_numeral(c["value"], c["type_label"], currency_chars), F.lit(BEYOND_PRICES).cast(PRICE_TYPE)),
+        )
     cols.update(_extras_from(F.col("_unmapped"), pick, currency_chars))
     out = picked.withColumns(cols)
     out = out.withColumns({t: to_money(F.col(f"{t}_amount")) for t in PRICE_FIELDS})

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefeed.functions.prices import MONEY_TYPE, cents, rounded_ratio
+from pricefeed.session import shared_dir
 
 PREMIUM_TYPE = "decimal(11,2)"
 SHARE_TYPE = "decimal(4,3)"
@@ -188,13 +189,15 @@ def global_rank(df: DataFrame, order, name: str = "position") -> DataFrame:
     sorted partition comes from ``monotonically_increasing_id`` (which counts
     up by one within a partition), and the offset of earlier partitions from
     a per-partition count. Only that count, one row per partition, meets in
-    one place; both uses of the sort read the same reused shuffle.
+    one place. The sorted rows are kept in the checkpoint folder, so that both
+    uses see the same partitions.
     """
+    shared_dir(df.sparkSession)
     sorted_df = df.sort(*order).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
-    )
+    ).checkpoint()
     local = sorted_df.withColumn("_idx", F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

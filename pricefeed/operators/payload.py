@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricefeed.functions.json_fields import is_blank, label_of_schema, parse_payload_map, value_json_of
+from pricefeed.functions.json_fields import is_blank, is_one_value, label_of_schema, parse_payload_map, parse_payload_texts, value_json_of
 
 RECORD_KEY = ["batch_id", "seq"]
 
@@ -25,13 +25,11 @@ def dedupe_records(feed: DataFrame) -> DataFrame:
 
     Copies are identical, so any one stands for all. The aggregate combines
     copies map-side before the shuffle, so even a hot group of copies sends
-    one row per task. Records without a key cannot be ordered and are left
-    out. The payload is an aggregate output rather than a grouping key, so
+    one row per task. The payload is an aggregate output rather than a grouping key, so
     later filters on the parsed payload stay above the de-duplication and
     each payload is parsed once.
     """
-    keyed = feed.where(F.col("batch_id").isNotNull() & F.col("seq").isNotNull())
-    return keyed.groupBy(*RECORD_KEY).agg(
+    return feed.groupBy(*RECORD_KEY).agg(
         F.any_value("vendor").alias("vendor"),
         F.any_value("dt").alias("dt"),
         F.any_value("scraped_at").alias("scraped_at"),
@@ -40,14 +38,16 @@ def dedupe_records(feed: DataFrame) -> DataFrame:
     )
 
 
-def payload_fields(payload_map: Column) -> Column:
-    """Top-level fields of a parsed payload in payload order.
+def payload_fields(payload_map: Column, texts: Column) -> Column:
+    """Top-level fields of a parsed payload in payload order; ``texts`` has its values as written.
 
     A key repeated in one object keeps its first position and its later
     value. Each element is ``struct(field_pos, field, value, type_label,
     value_json)``.
     """
-    entries = F.map_entries(payload_map)
+    entries = F.zip_with(F.map_entries(payload_map), F.map_values(texts), lambda e, text: F.struct(
+        e["key"].alias("key"), F.struct(e["value"].alias("parsed"), text.alias("text")).alias("value"),
+    ))
     keys = F.map_keys(payload_map)
     distinct_keys = F.array_distinct(keys)
     last_of_each = F.transform(
@@ -61,17 +61,17 @@ def payload_fields(payload_map: Column) -> Column:
     # Three passes so that each per-value expression is evaluated once:
     # the variant's schema text, then its label, then its JSON text.
     with_schema = F.transform(unique_entries, lambda e, i: F.struct(
-        i.alias("field_pos"), e["key"].alias("field"), e["value"].alias("value"),
-        F.schema_of_variant(e["value"]).alias("schema"),
+        i.alias("field_pos"), e["key"].alias("field"), e["value"]["parsed"].alias("value"), e["value"]["text"].alias("text"),
+        F.schema_of_variant(e["value"]["parsed"]).alias("schema"),
     ))
     with_label = F.transform(with_schema, lambda f: F.struct(
-        f["field_pos"].alias("field_pos"), f["field"].alias("field"), f["value"].alias("value"),
-        label_of_schema(f["schema"]).alias("type_label"),
+        f["field_pos"].alias("field_pos"), f["field"].alias("field"), f["value"].alias("value"), f["text"].alias("text"),
+        label_of_schema(f["schema"], f["text"]).alias("type_label"),
     ))
     return F.transform(with_label, lambda f: F.struct(
         f["field_pos"].alias("field_pos"), f["field"].alias("field"), f["value"].alias("value"),
         f["type_label"].alias("type_label"),
-        value_json_of(f["value"], f["type_label"]).alias("value_json"),
+        value_json_of(f["value"], f["type_label"], f["text"]).alias("value_json"),
     ))
 
 
@@ -86,12 +86,12 @@ def parse_records(records: DataFrame, payload: str = "raw_payload") -> DataFrame
     status = (
         F.when(is_blank(F.col(payload)), F.lit(BLANK))
         .when(F.col("_map").isNotNull(), F.lit(USABLE))
-        .when(F.try_parse_json(F.col(payload)).isNotNull(), F.lit(NOT_OBJECT))
+        .when(is_one_value(F.col(payload)), F.lit(NOT_OBJECT))
         .otherwise(F.lit(MALFORMED))
     )
     return (
         parsed.withColumn("payload_status", status)
-        .withColumn("fields", F.when(F.col("payload_status") == USABLE, payload_fields(F.col("_map"))))
+        .withColumn("fields", F.when(F.col("payload_status") == USABLE, payload_fields(F.col("_map"), parse_payload_texts(F.col(payload)))))
         .drop("_map")
     )
 

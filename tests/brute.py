@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import json
 import re
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 NUMERAL = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+UNSEEN = object()
 PRICE_TARGETS = ("price_rand", "discounted_price_rand", "original_price_rand", "loyalty_discount_pct")
 
 
@@ -41,26 +43,11 @@ def value_json(value) -> str:
 
 def normalize_price(value):
     """Decimal amount at 2 places, rounded half away from zero, or None."""
-    if isinstance(value, bool):
-        amount = Decimal(int(value))
-    elif isinstance(value, int):
-        amount = Decimal(value)
-    elif isinstance(value, float):
-        amount = Decimal(repr(value))
-    elif isinstance(value, str):
-        cleaned = value.replace("R", "").replace(",", "").strip()
-        if not NUMERAL.match(cleaned):
-            return None
-        try:
-            amount = Decimal(cleaned)
-        except InvalidOperation:
-            return None
-    else:
+    spelled = {bool: lambda v: str(int(v)), int: str, float: repr, str: lambda v: re.sub("[R,]", "", v).strip()}
+    text = spelled.get(type(value), lambda v: "")(value)
+    if not NUMERAL.match(text) or abs(Decimal(text)) >= Decimal(10) ** 18:
         return None
-    q = amount.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-    if abs(q) >= Decimal(10) ** 18:
-        return None
-    return q
+    return Decimal(text).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
 def dedupe(rows):
@@ -72,48 +59,39 @@ def dedupe(rows):
 
 
 def drift(records, registry=None):
-    """Events (batch_id, seq, vendor, field, kind, old, new, pos) in arrival order."""
-    registry = {k: dict(v) for k, v in (registry or {}).items()}
-    events = []
+    """Events (batch_id, seq, vendor, field, kind, old, new, pos) in arrival order.
+
+    For every vendor and field, the types in the order in which records carried
+    it; wherever two neighbours differ is an event.
+    """
+    carried = defaultdict(list)
     for r in records:
-        status, fields = parse(r["raw_payload"])
-        if status != "ok":
-            continue
-        known = registry.setdefault(r["vendor"], {})
-        for pos, (field, value) in enumerate(fields):
-            label = type_label(value)
-            if field not in known:
-                events.append((r["batch_id"], r["seq"], r["vendor"], field, "new_field", None, label, pos))
-            elif known[field] != label:
-                events.append((r["batch_id"], r["seq"], r["vendor"], field, "type_change", known[field], label, pos))
-            known[field] = label
-    return events
+        for pos, (field, value) in unique_fields(r["raw_payload"]) or []:
+            carried[r["vendor"], field].append((r["batch_id"], r["seq"], pos, type_label(value)))
+    events = []
+    for (vendor, field), seen in carried.items():
+        before = [(registry or {}).get(vendor, {}).get(field, UNSEEN), *(label for *_, label in seen)]
+        for old, (batch, seq, pos, new) in zip(before, seen):
+            if old is UNSEEN:
+                events.append((batch, seq, vendor, field, "new_field", None, new, pos))
+            elif old != new:
+                events.append((batch, seq, vendor, field, "type_change", old, new, pos))
+    return sorted(events, key=lambda e: (e[0], e[1], e[7]))
 
 
 def harmonize(record, field_map):
     """Canonical values of one usable record: name, amounts and extras dict."""
-    _, fields = parse(record["raw_payload"])
-    fmap = field_map.get(record["vendor"], {})
-    chosen = {}
-    extras = {}
-    for field, value in fields:
-        target = fmap.get(field)
-        if target is None:
-            extras[field] = value
-        else:
-            chosen[target] = value
-    name = chosen.get("product_name")
-    out = {
-        "product_name": name if isinstance(name, str) else None,
-        "extras": dict(extras),
-        "captured": dict(extras),
-    }
-    for t in PRICE_TARGETS:
-        out[t] = normalize_price(chosen[t]) if t in chosen else None
-    if "loyalty_discount_pct" in chosen and "loyalty_discount_pct" not in out["extras"]:
+    targets = field_map.get(record["vendor"], {})
+    fields = unique_fields(record["raw_payload"])
+    picked = {target: choose(fields, targets, target) for target in ("product_name", *PRICE_TARGETS)}
+    captured = {field: value for _, (field, value) in fields if field not in targets}
+    out = {target: normalize_price(picked[target][1]) if picked[target] else None for target in PRICE_TARGETS}
+    folded = {}
+    if picked["loyalty_discount_pct"]:
         amount = out["loyalty_discount_pct"]
-        out["extras"]["loyalty_discount_pct"] = None if amount is None else float(amount)
-    return out
+        folded["loyalty_discount_pct"] = amount if amount is None else float(amount)
+    name = picked["product_name"][1] if picked["product_name"] else None
+    return out | {"product_name": name if isinstance(name, str) else None, "captured": captured, "extras": folded | captured}
 
 
 def unique_fields(text):

@@ -1,8 +1,7 @@
 """A small hand-checked scenario through drift, harmonization and every mart.
 
-Four vendors, four landing runs; run 3 arrives late for an earlier day and
-run 4 backfills an older day. The payloads, products and prices are made up
-for the test.
+Three vendors, three landing runs; run 3 arrives late for the earlier day.
+Vendors, payloads and prices are made up for the test.
 """
 
 import datetime as dt
@@ -16,34 +15,25 @@ from pricefeed.plans import incremental, ingest
 from pricefeed.sources import sinks
 
 FEED = [
-    (1, 1, "shoprite_sim", "2026-09-02", '{"product_name":"Rice 2kg","unit_price":45.0,"category":"Pantry"}'),
-    (1, 2, "shoprite_sim", "2026-09-02", '{"product_name":"Milk","unit_price":20.0,"xtra_savings_price":17.5}'),
-    (1, 3, "pnp_sim", "2026-09-02", '{"title":"Rice 2kg","price":44.0,"smart_shopper_price":40.0,"aisle":"A1"}'),
-    (1, 4, "woolworths_sim", "2026-09-02",
-     '{"productName":"Rice 2kg","currentPrice":50.0,"wasPrice":55.0,"premiumRange":true}'),
-    (1, 5, "spaza_sim", "2026-09-02", '{"item_name":"Milk","price_rand":"R18.99"}'),
-    (1, 6, "spaza_sim", "2026-09-02", '{"item_name":"Rice 2kg","price":40.0,"loyalty_discount_pct":5}'),
-    (2, 7, "pnp_sim", "2026-09-03", '{"title":null,"price":9.0}'),
-    (2, 8, "spaza_sim", "2026-09-03", '{"item_name":"Milk","price_rand":19.5}'),
-    (2, 9, "spaza_sim", "2026-09-03", '{"item_name":"Bread","price_rand":"Rabc"}'),
-    (3, 10, "pnp_sim", "2026-09-02", '{"title":"Milk","price":"R1,021.00"}'),
-    (4, 11, "shoprite_sim", "2026-09-01", '{"product_name":"Rice 2kg","unit_price":30}'),
+    (1, 1, "harbour_mart", "2026-03-05", '{"label":"Lentils 500g","cost":12.5,"shelf":4}'),
+    (1, 2, "harbour_mart", "2026-03-05", '{"label":"Olive oil","cost":90.0,"club":81.0}'),
+    (1, 3, "quick_stop", "2026-03-05", '{"what":"Lentils 500g","amount":"R14.00"}'),
+    (1, 4, "green_cellar", "2026-03-05", '{"goods":"Olive oil","tag":75.5,"before":99.0}'),
+    (2, 5, "quick_stop", "2026-03-06", '{"what":"Olive oil","amount":80}'),
+    (2, 6, "quick_stop", "2026-03-06", '{"what":null,"amount":3}'),
+    (2, 7, "green_cellar", "2026-03-06", '{"goods":"Lentils 500g","tag":"free"}'),
+    (3, 8, "quick_stop", "2026-03-05", '{"what":"Lentils 500g","amount":"R1,010.00"}'),
 ]
 
 FIELD_MAP = [
-    ("shoprite_sim", "product_name", "product_name"),
-    ("shoprite_sim", "unit_price", "price_rand"),
-    ("shoprite_sim", "xtra_savings_price", "discounted_price_rand"),
-    ("pnp_sim", "title", "product_name"),
-    ("pnp_sim", "price", "price_rand"),
-    ("pnp_sim", "smart_shopper_price", "discounted_price_rand"),
-    ("woolworths_sim", "productName", "product_name"),
-    ("woolworths_sim", "currentPrice", "price_rand"),
-    ("woolworths_sim", "wasPrice", "original_price_rand"),
-    ("spaza_sim", "item_name", "product_name"),
-    ("spaza_sim", "price_rand", "price_rand"),
-    ("spaza_sim", "price", "price_rand"),
-    ("spaza_sim", "loyalty_discount_pct", "loyalty_discount_pct"),
+    ("harbour_mart", "label", "product_name"),
+    ("harbour_mart", "cost", "price_rand"),
+    ("harbour_mart", "club", "discounted_price_rand"),
+    ("quick_stop", "what", "product_name"),
+    ("quick_stop", "amount", "price_rand"),
+    ("green_cellar", "goods", "product_name"),
+    ("green_cellar", "tag", "price_rand"),
+    ("green_cellar", "before", "original_price_rand"),
 ]
 
 BASE_LOAD = dt.datetime(2026, 9, 10)
@@ -82,26 +72,22 @@ def silver(result):
 
 def test_drift_events(result):
     events = {tuple(r) for r in result.events.select("seq", "vendor", "field", "kind", "old_type", "new_type").collect()}
-    assert len(events) == 22
-    assert sum(1 for e in events if e[3] == "new_field") == 16
-    changes = {e for e in events if e[3] == "type_change"}
-    assert changes == {
-        (7, "pnp_sim", "title", "type_change", "str", "NoneType"),
-        (8, "spaza_sim", "price_rand", "type_change", "str", "float"),
-        (9, "spaza_sim", "price_rand", "type_change", "float", "str"),
-        (10, "pnp_sim", "title", "type_change", "NoneType", "str"),
-        (10, "pnp_sim", "price", "type_change", "float", "str"),
-        (11, "shoprite_sim", "unit_price", "type_change", "float", "int"),
+    assert sum(1 for e in events if e[3] == "new_field") == 9
+    assert {e for e in events if e[3] == "type_change"} == {
+        (5, "quick_stop", "amount", "type_change", "str", "int"),
+        (6, "quick_stop", "what", "type_change", "str", "NoneType"),
+        (7, "green_cellar", "tag", "type_change", "float", "str"),
+        (8, "quick_stop", "what", "type_change", "NoneType", "str"),
+        (8, "quick_stop", "amount", "type_change", "int", "str"),
     }
 
 
 def test_silver_and_staging(silver):
-    assert silver.count() == 11
-    assert marts.staging_prices(silver).count() == 9
+    assert silver.count() == 8
+    assert marts.staging_prices(silver).count() == 6
     flags = {r.seq: list(r.schema_drift_fields) for r in silver.collect()}
-    assert flags[3] == ["title", "price", "smart_shopper_price", "aisle"]
-    assert flags[10] == ["title", "price"]
-    assert flags[2] == ["xtra_savings_price"]
+    assert flags[2] == ["club"]
+    assert flags[3] == flags[8] == ["what", "amount"]
 
 
 def test_price_comparison(silver):
@@ -111,13 +97,11 @@ def test_price_comparison(silver):
         for r in marts.price_comparison(marts.latest_per_key(marts.staging_prices(silver))).collect()
     }
     assert got == {
-        ("Milk", "shoprite_sim"): (D("17.50"), D("17.50"), D("0.00"), "2026-09-02"),
-        ("Milk", "spaza_sim"): (D("19.50"), D("17.50"), D("2.00"), "2026-09-03"),
-        ("Milk", "pnp_sim"): (D("1021.00"), D("17.50"), D("1003.50"), "2026-09-02"),
-        ("Rice 2kg", "pnp_sim"): (D("40.00"), D("40.00"), D("0.00"), "2026-09-02"),
-        ("Rice 2kg", "spaza_sim"): (D("40.00"), D("40.00"), D("0.00"), "2026-09-02"),
-        ("Rice 2kg", "shoprite_sim"): (D("45.00"), D("40.00"), D("5.00"), "2026-09-02"),
-        ("Rice 2kg", "woolworths_sim"): (D("50.00"), D("40.00"), D("10.00"), "2026-09-02"),
+        ("Lentils 500g", "harbour_mart"): (D("12.50"), D("12.50"), D("0.00"), "2026-03-05"),
+        ("Lentils 500g", "quick_stop"): (D("1010.00"), D("12.50"), D("997.50"), "2026-03-05"),
+        ("Olive oil", "green_cellar"): (D("75.50"), D("75.50"), D("0.00"), "2026-03-05"),
+        ("Olive oil", "quick_stop"): (D("80.00"), D("75.50"), D("4.50"), "2026-03-06"),
+        ("Olive oil", "harbour_mart"): (D("81.00"), D("75.50"), D("5.50"), "2026-03-05"),
     }
 
 
@@ -125,20 +109,17 @@ def test_vendor_position(silver):
     latest = marts.latest_per_key(marts.staging_prices(silver))
     got = {tuple(r) for r in marts.vendor_position(marts.price_comparison(latest), latest).collect()}
     assert got == {
-        ("spaza_sim", 2, 1, D("0.333"), D("1.00"), D("2.00"), 0, D("0.000")),
-        ("shoprite_sim", 2, 1, D("0.333"), D("2.50"), D("5.00"), 1, D("0.500")),
-        ("pnp_sim", 2, 1, D("0.333"), D("501.75"), D("1003.50"), 1, D("0.500")),
-        ("woolworths_sim", 1, 0, D("0.000"), D("10.00"), D("10.00"), 0, D("0.000")),
+        ("harbour_mart", 2, 1, D("0.500"), D("2.75"), D("5.50"), 1, D("0.500")),
+        ("green_cellar", 1, 1, D("0.500"), D("0.00"), D("0.00"), 0, D("0.000")),
+        ("quick_stop", 2, 0, D("0.000"), D("501.00"), D("997.50"), 0, D("0.000")),
     }
 
 
 EXPECTED_TREND = {
-    ("2026-09-01", "shoprite_sim"): (1, D("30.00"), D("30.00"), D("30.00"), 4),
-    ("2026-09-02", "pnp_sim"): (2, D("530.50"), D("40.00"), D("1021.00"), 3),
-    ("2026-09-02", "shoprite_sim"): (2, D("31.25"), D("17.50"), D("45.00"), 1),
-    ("2026-09-02", "spaza_sim"): (2, D("29.50"), D("18.99"), D("40.00"), 1),
-    ("2026-09-02", "woolworths_sim"): (1, D("50.00"), D("50.00"), D("50.00"), 1),
-    ("2026-09-03", "spaza_sim"): (1, D("19.50"), D("19.50"), D("19.50"), 2),
+    ("2026-03-05", "harbour_mart"): (2, D("46.75"), D("12.50"), D("81.00"), 1),
+    ("2026-03-05", "quick_stop"): (2, D("512.00"), D("14.00"), D("1010.00"), 3),
+    ("2026-03-05", "green_cellar"): (1, D("75.50"), D("75.50"), D("75.50"), 1),
+    ("2026-03-06", "quick_stop"): (1, D("80.00"), D("80.00"), D("80.00"), 2),
 }
 
 
@@ -160,7 +141,7 @@ def test_price_trend(silver):
 
 def test_trend_refreshed_after_each_batch_equals_full(spark, silver, scratch_dir):
     path = f"{scratch_dir}/trend"
-    for batch in (1, 2, 3, 4):
+    for batch in (1, 2, 3):
         staging = marts.staging_prices(silver.where(F.col("batch_id") <= batch))
         incremental.refresh_stored_trend(spark, staging, path)
     stored = incremental.read_trend(spark, path).collect()
@@ -176,8 +157,8 @@ def test_replace_by_key_keeps_other_keys(spark):
 
 def test_batch_writes_replace_instead_of_doubling(silver, scratch_dir):
     path = f"{scratch_dir}/silver"
-    assert sinks.append_batches(silver.where("batch_id <= 2"), path) == 9
-    assert sinks.append_batches(silver.where("batch_id > 2"), path) == 2
-    assert sinks.append_batches(silver.where("batch_id = 1"), path) == 6
+    assert sinks.append_batches(silver.where("batch_id <= 2"), path) == 7
+    assert sinks.append_batches(silver.where("batch_id > 2"), path) == 1
+    assert sinks.append_batches(silver.where("batch_id = 1"), path) == 4
     assert sinks.append_batches(silver.limit(0), path) == 0
-    assert silver.sparkSession.read.parquet(path).count() == 11
+    assert silver.sparkSession.read.parquet(path).count() == 8

@@ -60,7 +60,7 @@ def test_normalize_price(spark, folder, usable):
 def test_price_parsing_rules(spark):
     from pyspark.sql import functions as F
 
-    from pricefeed.functions.json_fields import parse_payload_map, type_label_of
+    from pricefeed.functions.json_fields import parse_payload_map, parse_payload_texts, type_label_of
     from pricefeed.functions.prices import normalize_price
 
     # Price values as vendors send them, made up for the test.
@@ -75,8 +75,8 @@ def test_price_parsing_rules(spark):
     }
     rows = [(i, '{"p":' + k + "}") for i, k in enumerate(cases)]
     df = spark.createDataFrame(rows, "i int, s string")
-    v = F.try_element_at(parse_payload_map(F.col("s")), F.lit("p"))
-    got = {r.i: r.price for r in df.select("i", normalize_price(v, type_label_of(v)).alias("price")).collect()}
+    v, text = (F.try_element_at(parse(F.col("s")), F.lit("p")) for parse in (parse_payload_map, parse_payload_texts))
+    got = {r.i: r.price for r in df.select("i", normalize_price(v, type_label_of(v, text)).alias("price")).collect()}
     assert got == {i: want for i, want in enumerate(cases.values())}
 
 
