@@ -163,14 +163,17 @@ def without_repeats(docs: DataFrame, window: int = 13, with_text: bool = False)
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     with scratch_tables(docs.sparkSession) as store:
-        survey = store(texts.mapInArrow(sliced(_surveyed(window)), "doc_id long, n_words long, kept_sha256 string, marks array<long>"))
-        known = survey.where(f"doc_id is not null and n_words >= {window}")
-        wholes = store(known.groupBy("kept_sha256").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
-        firsts = known.join(wholes, "kept_sha256").where("doc_id = first_id")
-        names = firsts.select("doc_id", F.explode("marks").alias("name"))
-        common = names.groupBy("name").count().where("count > 1").select("name")
-        shared = names.join(common, "name").groupBy("doc_id").agg(F.collect_set("name").alias("shared"))
-        suspects = store(texts.join(store(shared), "doc_id"))
+        with scratch_tables(docs.sparkSession) as brief:
+            marked = brief(texts.mapInArrow(sliced(_surveyed(window)), "doc_id long, n_words long, kept_sha256 string, marks array<long>"))
+            survey = store(marked.drop("marks"))
+            known = marked.where(f"doc_id is not null and n_words >= {window}")
+            wholes = store(known.groupBy("kept_sha256").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
+            firsts = known.join(wholes, "kept_sha256").where("doc_id = first_id")
+            names = firsts.select("doc_id", F.explode("marks").alias("name"))
+            common = names.groupBy("name").count().where("count > 1").select("name")
+            shared = names.join(common, "name").groupBy("doc_id").agg(F.collect_set("name").alias("shared"))
+            shared = store(shared)
+        suspects = store(texts.join(shared, "doc_id"))
 
         passages = store(suspects.mapInArrow(sliced(_suspected(window)), "passage long, doc_id long, start int"))
         sources = passages.groupBy("passage").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
@@ -185,7 +188,7 @@ def without_repeats(docs: DataFrame, window: int = 13, with_text: bool = False)
 
         copies = wholes.where("n > 1").select("kept_sha256", "first_id")
         copied = F.col("doc_id") > F.col("first_id")
-        result = survey.drop("marks").join(copies, "kept_sha256", "left").join(cut, ["doc_id", "kept_sha256"], "left").select(
+        result = survey.join(copies, "kept_sha256", "left").join(cut, ["doc_id", "kept_sha256"], "left").select(
             "doc_id", "n_words",
             F.when(copied, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
             F.when(copied, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("cut_sha256", "kept_sha256")).alias("kept_sha256"),

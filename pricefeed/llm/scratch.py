@@ -26,7 +26,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     def store(df: DataFrame) -> DataFrame:
         nonlocal made
         made += 1
-        df.write.parquet(f"{root}/{made}")
+        df.write.parquet(f"{root}/{made}", compression="zstd")
         _release_shuffles(spark)
         return spark.read.schema(df.schema).parquet(f"{root}/{made}")
 
