@@ -14,9 +14,11 @@ compared with its hub only. What is left are pairs of documents with a common
 hub that lie in different components. Of those, three tests leave out the ones
 that can't be similar enough: set sizes, the distances to the hub (Jaccard
 distance obeys the triangle inequality), and one bit of each bin of the
-sketches, which in similar documents differ in more than ``MOST_BITS`` places
-with a probability of about one in a hundred thousand. Large groups of copies thus
-cost a comparison for each member, not for each pair.
+sketches, which in similar documents differ in more than :func:`most_bits` places
+with a probability of about one in a hundred thousand. The members of such groups
+get a second sketch with more bins for this, as many of them may lie just below the
+wanted similarity. Large groups of copies thus cost a comparison for each member,
+not for each pair.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricefeed.llm.components import connected_components
@@ -34,8 +37,8 @@ from pricefeed.llm.words import chain, lists, mix, sliced, u64, words
 
 #: At a similarity of 0.8 a pair shares no band with a probability of 9 in a million.
 BANDS, BAND_ROWS = 63, 8
-#: Expected at a similarity of 0.8: a tenth of the 504 bins, with a deviation of 6.7.
-MOST_BITS = 82
+#: Bins of the second sketch, in words of 64 bits.
+FINE_WORDS = 64
 _EMPTY = u64(-1)
 
 
@@ -112,6 +115,20 @@ def _bits(sketch: np.ndarray) -> np.ndarray:
     return ((sketch & u64(1)) * place[None, :, None]).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
+def most_bits(bins: int, reach: float) -> int:
+    """How many of ``bins`` bits may differ within a Jaccard distance of ``reach``: the mean and 4.7 deviations."""
+    share = reach / 2
+    return int(bins * share + 4.7 * (bins * share * (1 - share)) ** 0.5)
+
+
+def _finely_sketched(batch: pa.RecordBatch) -> pa.RecordBatch:
+    sets = batch.column("items")
+    first = np.concatenate([[0], np.cumsum(pc.list_value_length(sets).to_numpy(zero_copy_only=False))])
+    sketch = similarity_sketches(sets.flatten().to_numpy().view(np.uint64), first, 64 * FINE_WORDS)
+    bits = np.packbits((sketch & u64(1)).astype(bool), axis=1).view(np.int64)
+    return pa.record_batch({"id": batch.column("id"), "fine": lists(bits.reshape(-1), np.arange(len(bits) + 1) * FINE_WORDS)})
+
+
 def _with_sets(size: int) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         items, first = shingle_sets(batch.column("text"), size)
@@ -148,7 +165,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         spokes = store(_compared(spokes, sets))
         links = store(copies.union(spokes.where(linked).select("a", "b")))
         found = store(connected_components(links))
-        rest = store(_open_pairs(spokes, found, same_set, reach))
+        placed = store(_open_groups(spokes, found))
+        members = small_side(store(placed.select("id").distinct()))
+        fine = store(sets.join(members, "id").mapInArrow(sliced(_finely_sketched, "items", 1 << 18), "id long, fine array<long>"))
+        rest = store(_open_pairs(placed, same_set.select("id", "n_shingles", "bits").join(fine, "id"), reach))
         if rest.take(1):
             found = connected_components(links.union(_compared(rest, sets).where(linked).select("a", "b")))
         return settled(
@@ -169,27 +189,38 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _open_pairs(spokes: DataFrame, found: DataFrame, known: DataFrame, reach: float) -> DataFrame:
-    """Pairs ``a, b`` with a common hub that lie in different components and may be within ``reach``."""
+def _open_groups(spokes: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of each hub that has members outside its own component, with the components."""
     placed = (
         spokes.select(F.col("a").alias("id"), F.col("b").alias("hub"), "distance")
         .join(found, "id", "left")
         .join(found.select(F.col("id").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
         .select("hub", "id", "distance", F.coalesce("component", "id").alias("component"), F.coalesce("hub_component", "hub").alias("hub_component"))
-        .join(known.select("id", "n_shingles", "bits"), "id")
     )
-    a, b = placed.where("component != hub_component").alias("a"), placed.alias("b")
+    return placed.join(placed.where("component != hub_component").select("hub").distinct(), "hub")
+
+
+def _open_pairs(placed: DataFrame, sketches: DataFrame, reach: float) -> DataFrame:
+    """Pairs ``a, b`` with a common hub that lie in different components and may be within ``reach``, each once."""
+    hubs = placed.groupBy("id").agg(F.collect_set("hub").alias("hubs"))  # at most one for each band
+    members = placed.join(sketches.join(hubs, "id"), "id")
+    a, b = members.where("component != hub_component").alias("a"), members.alias("b")
     apart = (F.col("a.component") != F.col("b.component")) & ((F.col("b.component") == F.col("b.hub_component")) | (F.col("a.id") < F.col("b.id")))
     near = F.abs(F.col("a.distance") - F.col("b.distance")) <= reach + 1e-9
     sizes = F.least("a.n_shingles", "b.n_shingles") >= (1 - reach - 1e-9) * F.greatest("a.n_shingles", "b.n_shingles")
-    differ = sum(F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in range(BAND_ROWS))
+    alike = _differing("bits", BAND_ROWS) <= most_bits(BANDS * BAND_ROWS, reach)
+    very_alike = _differing("fine", FINE_WORDS) <= most_bits(64 * FINE_WORDS, reach)
+    first = F.array_min(F.array_intersect("a.hubs", "b.hubs")) == F.col("a.hub")
     return (
-        a.join(b, (F.col("a.hub") == F.col("b.hub")) & apart & near & sizes & (differ <= MOST_BITS))
+        a.join(b, (F.col("a.hub") == F.col("b.hub")) & apart & near & sizes & alike & very_alike & first)
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        .distinct()
     )
 
 
+def _differing(column: str, size: int) -> Column:
+    return sum(F.bit_count(F.col(f"a.{column}")[k].bitwiseXOR(F.col(f"b.{column}")[k])) for k in range(size))
+
+
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with the smallest doc_id.
 

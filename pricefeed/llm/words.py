@@ -98,7 +98,7 @@ def words(texts: pa.Array, lower: bool = False, letters: bool = False) -> Words:
 
 
 def sliced(function: Callable[[pa.RecordBatch], pa.RecordBatch | None], column: str = "text", size: int = 1 << 21) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Apply ``function`` to runs of rows that hold about ``size`` bytes of ``column`` each.
+    """Apply ``function`` to runs of rows that hold about ``size`` bytes (or list items) of ``column`` each.
 
     For ``DataFrame.mapInArrow``; keeps a task's memory at a few times the
     larger of ``size`` and its longest text.
@@ -108,7 +108,9 @@ def sliced(function: Callable[[pa.RecordBatch], pa.RecordBatch | None], column:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            length = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+            values = batch.column(column)
+            measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+            length = pc.fill_null(measure(values), 0).to_numpy(zero_copy_only=False)
             part = np.cumsum(length.astype(np.int64)) // size
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
             for a, b in zip(cuts, cuts[1:]):
