@@ -1,8 +1,8 @@
 """Writing silver, the drift log and the marts as Parquet tables.
 
-* Silver and the drift log are partitioned by ``batch_id`` and written with
-  dynamic partition overwrite: writing a batch replaces that batch's folder
-  and nothing else, so a retried or replayed batch never doubles rows.
+* A warehouse's tables are partitioned by logical day and batch and written
+  with dynamic partition overwrite: a run replaces the folders it covers and
+  nothing else, so a retried or replayed batch never doubles rows.
 * Marts are replaced whole on every build.
 * The trend is partitioned by ``price_date``; an incremental refresh rewrites
   only the touched dates, each with all of its vendors.
@@ -20,6 +20,12 @@ from pyspark.sql.observation import Observation
 from pricefeed.session import configure_session
 
 
+# Partition columns of a warehouse's tables, in folder order.
+RUN_KEY = ["dt", "batch_id"]
+# Rows per file at most, so that no write task grows with a batch.
+ROWS_PER_FILE = 1_000_000
+
+
 def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """``df`` with a row counter that is filled in when an action runs it."""
     obs = Observation(name)
@@ -64,6 +70,28 @@ def append_batches(df: DataFrame, path: str) -> int:
     return replace_partitions(df, path, "batch_id")
 
 
+def replace_runs(rows: DataFrame, scope: DataFrame, path: str) -> int:
+    """Replace all rows of the days and batches in ``scope`` by ``rows``; returns how many those are.
+
+    Every day and batch also gets one row without ``seq``, because only
+    folders that are written to get replaced; :func:`read_runs` leaves these out.
+    """
+    configure_session(rows.sparkSession)
+    obs = Observation("runs")
+    marked = rows.unionByName(scope.select(*RUN_KEY).distinct(), allowMissingColumns=True)
+    counted_rows = marked.observe(obs, F.count("seq").alias("rows"))
+    part = F.floor(F.coalesce("seq", F.lit(0)) / F.lit(ROWS_PER_FILE))
+    writer = counted_rows.repartition(*RUN_KEY, part).write.partitionBy(*RUN_KEY).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+    return rows_counted(obs)
+
+
+def read_runs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table written by :func:`replace_runs`: the columns of ``schema`` and ``dt``."""
+    configure_session(spark)
+    return spark.read.schema(f"{schema}, dt date").parquet(path).where("seq is not null")
+
+
 def overwrite_table(df: DataFrame, path: str) -> int:
     """Replace a table whole (a full mart refresh); returns rows written."""
     configure_session(df.sparkSession)
@@ -84,6 +112,8 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
 
     try:
         spark.read.format(fmt).load(path).schema
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
     return True

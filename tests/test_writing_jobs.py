@@ -1,5 +1,7 @@
 """Jobs that land, write and read back tables."""
 
+import datetime
+import decimal
 import json
 
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 import compare
 from pricefeed import jobs
-from pricefeed.plans import daily
+from pricefeed.plans import build, daily
 from pricefeed.sources import bronze
 from pricefeed.sources import tables as tb
 
@@ -122,6 +124,74 @@ def test_daily_runs_in_order_use_their_own_drift_log(spark, sf0001, scratch_dir)
     got = daily.read_silver(spark, wh)
     want = _accepted(spark, sf0001).where(F.col("batch_id").isin(batches))
     assert compare.diff(compare.spark_rows(_by_value(got)), compare.spark_rows(_by_value(want))) == ""
-    events = daily.read_drift_log(spark, wh).drop("detected_at")
+    events = daily.read_drift_log(spark, wh).drop("id", "detected_at")
     want_events = jobs.drift_resume(spark, sf0001).where(F.col("batch_id").isin(batches))
     assert compare.diff(compare.spark_rows(events), compare.spark_rows(want_events.select(*events.columns))) == ""
+
+
+DAY_ONE, DAY_TWO = datetime.date(2026, 3, 1), datetime.date(2026, 3, 2)
+
+
+def _landed(spark, root, rows):
+    """A warehouse with made-up records of one vendor: ``(batch_id, seq, dt, payload)``."""
+    wh = daily.Warehouse(root)
+    at = datetime.datetime(2026, 3, 3)
+    feed = [(b, s, "corner_shop", d, at, p) for b, s, d, p in rows]
+    bronze.land_bronze(spark.createDataFrame(feed, "batch_id long, seq long, vendor string, dt date, scraped_at timestamp, raw_payload string"), wh.bronze)
+    return wh
+
+
+def _map(spark, price="cost"):
+    return spark.createDataFrame(
+        [("corner_shop", "item", "product_name"), ("corner_shop", price, "price_rand")],
+        "vendor string, raw_field string, canonical_field string",
+    )
+
+
+def _silver(spark, wh):
+    return sorted((r.batch_id, r.seq, r.price_rand, r.ingested_at.day) for r in daily.read_silver(spark, wh).collect())
+
+
+def test_runs_replace_what_they_cover_and_keep_their_clocks(spark, scratch_dir):
+    wh = _landed(spark, scratch_dir, [
+        (1, 0, DAY_ONE, '{"item": "tea", "cost": 5, "list": 900000000}'),
+        (1, 1, DAY_TWO, '{"item": "jam", "cost": 7, "list": 8}'),
+        (1, 2, DAY_TWO, '{"item": '),
+        (2, 0, DAY_TWO, '{"item": "rye", "cost": "9", "list": 3}'),
+    ])
+    five, seven, nine, eight, three = map(decimal.Decimal, (5, 7, 9, 8, 3))
+    report = daily.backfill_range(spark, wh, "2026-03-02", "2026-03-02", _map(spark), None, "2026-07-01")
+    assert report == daily.RunReport(landed=3, accepted=2, rejected=1, drift_events=1)
+    assert _silver(spark, wh) == [(1, 1, seven, 1), (2, 0, nine, 1)]
+    # Only the first day of batch 1 is left; the second keeps its rows.
+    assert daily.catch_up(spark, wh, _map(spark), None, "2026-07-02") == daily.RunReport(1, 1, 0, 3)
+    assert daily.catch_up(spark, wh, _map(spark), None, "2026-07-03") == daily.RunReport(0, 0, 0, 0)
+    want = [(1, 0, five, 2), (1, 1, seven, 1), (2, 0, nine, 1)]
+    assert _silver(spark, wh) == want
+    # A retry keeps the first load time and replaces rows that are no longer accepted.
+    daily.run_day(spark, wh, 1, _map(spark), None, "2026-07-04")
+    assert _silver(spark, wh) == want
+    daily.run_day(spark, wh, 1, _map(spark, "list"), None, "2026-07-04")
+    assert _silver(spark, wh) == [(1, 1, eight, 1), (2, 0, nine, 1)]
+    assert sorted((r.batch_id, r.seq, r.reason) for r in daily.read_quarantine(spark, wh).collect()) == [
+        (1, 0, "price_overflow"), (1, 2, "malformed")]
+    daily.run_day(spark, wh, 1, _map(spark), None, "2026-07-04")
+    assert daily.reharmonize_vendor(spark, wh, "corner_shop", _map(spark, "list"), None, "2026-07-05") == 2
+    assert _silver(spark, wh) == [(1, 1, eight, 5), (2, 0, three, 5)]
+    runs = {(r.batch_id, r.dt): (r.load_time.day, r.records, r.accepted, r.rejected, r.drift_events)
+            for r in daily.run_records(spark, wh).collect()}
+    assert runs == {(1, DAY_ONE): (2, 1, 0, 1, 3), (1, DAY_TWO): (1, 2, 1, 1, 0), (2, DAY_TWO): (1, 1, 1, 0, 1)}
+
+
+def test_marts_show_what_was_ingested(spark, scratch_dir):
+    wh = _landed(spark, scratch_dir, [
+        (1, 0, DAY_ONE, '{"item": "tea", "cost": 5}'), (2, 0, DAY_TWO, '{"item": "tea", "cost": 4}')])
+    for batch, load_time in ((1, "2026-07-01"), (2, "2026-07-02")):
+        daily.run_day(spark, wh, batch, _map(spark), None, load_time)
+        daily.build_marts(spark, wh)
+    trend = spark.read.parquet(f"{wh.marts}/{build.TREND}")
+    assert sorted((r.price_date, r.observation_count, r.last_ingested_at.day) for r in trend.collect()) == [
+        (DAY_ONE, 1, 1), (DAY_TWO, 1, 2)]
+    comparison = spark.read.parquet(f"{wh.marts}/{build.COMPARISON}").collect()
+    assert [(r.product_name, r.effective_price_rand) for r in comparison] == [("tea", decimal.Decimal(4))]
+    assert spark.read.parquet(f"{wh.marts}/{build.DRIFT_FEED}").count() == 2
