@@ -1,10 +1,10 @@
 """Interleaving of sources by target weights, fair at every point of the stream.
 
-Each source's documents form blocks of about equal bytes. With a weight ``w``, block
-``q`` is released at slot ``q / w`` and due by slot ``(q + 1) / w``; of the released
-blocks the one due first takes the next slot. At any point, each source has then
-given its share of all slots to within one block. Weights are whole numbers of
-slots in a cycle, so one cycle is scheduled and every block finds its slot from it.
+Each source's documents form blocks of about equal bytes, and its weight tells how many
+blocks of the whole stream are its own. With a share ``w`` of all slots, block ``q`` is
+released at slot ``q / w`` and due by slot ``(q + 1) / w``; of the released blocks the one
+due first takes the next slot. At any point, each source has then given its share of all
+slots to within one block, however many sources there are.
 
 Sources that are short for their weight start again, which repeats documents;
 nothing is left out.
@@ -13,81 +13,90 @@ nothing is left out.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefeed.llm.order import running_totals
-from pricefeed.llm.scratch import settled
+from pricefeed.llm.scratch import settled, small_side
 
-#: Slots of a cycle, about; sources with a weight of their own, the smaller ones share one.
-CYCLE, MOST_SOURCES = 4096, 1000
 
+def schedule(blocks: Iterable[tuple[str, int]], slots: int) -> Iterator[tuple[str, int, int, int, int]]:
+    """Source, block, slot, release and deadline for each of ``slots``, earliest deadline first.
 
-def schedule(slots: list[int]) -> list[list[int]]:
-    """For each source the slots of its blocks in a cycle of ``sum(slots)``, earliest deadline first."""
-    cycle = sum(slots)
-    released = [[] for _ in range(cycle)]
-    for source, count in enumerate(slots):
-        for block in range(count):
-            released[block * cycle // count].append((-(-(block + 1) * cycle // count), source))
-    waiting: list[tuple[int, int]] = []
-    taken: list[list[int]] = [[] for _ in slots]
-    for now in range(cycle):
-        for block in released[now]:
-            heapq.heappush(waiting, block)
-        taken[heapq.heappop(waiting)[1]].append(now)
-    return taken
+    ``blocks`` has each source's number of blocks, the largest first; they add up to ``slots``.
+    Only sources with blocks still to come are held in memory.
+    """
+    sources = iter(blocks)
+    unseen = next(sources, None)
+    waiting: list[tuple[int, int, str, int, int]] = []
+    later: list[tuple[int, int, str, int, int]] = []
+    for now in range(slots):
+        while later and later[0][0] <= now:
+            release, deadline, *block = heapq.heappop(later)
+            heapq.heappush(waiting, (deadline, release, *block))
+        if unseen and (not waiting or -(-slots // unseen[1]) <= waiting[0][0]):
+            source, count = unseen
+            release, deadline, block = 0, -(-slots // count), 0
+            unseen = next(sources, None)
+        else:
+            deadline, release, source, block, count = heapq.heappop(waiting)
+        yield source, block, now, release, deadline
+        if block + 1 < count:
+            heapq.heappush(later, ((block + 1) * slots // count, -(-(block + 2) * slots // count), source, block + 1, count))
+
+
+def _turns(plan: DataFrame, slots: int) -> DataFrame:
+    """The schedule as rows. One task makes it in order, at one step for each block, not for each document."""
+    columns = ["source", "block", "slot", "release", "deadline"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns = schedule((pair for batch in batches for pair in zip(*(column.to_pylist() for column in batch.columns))), slots)
+        while rows := list(islice(turns, 10_000)):
+            yield pa.record_batch([pa.array(values) for values in zip(*rows)], columns)
+
+    ordered = plan.select("source", "needed").repartition(1).sortWithinPartitions(F.desc("needed"), "source")
+    return ordered.mapInArrow(run, "source string, block long, slot long, release long, deadline long")
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, smoothing: float = 0.8, block_bytes: int = 1 << 16) -> DataFrame:
     """``doc_id, source, text_hash, size, epoch, block, slot, release, deadline``: when each document is due.
 
     Without ``weights`` a source weighs its bytes to the power ``smoothing``, which
-    favours small sources. Sources not in ``weights`` weigh nothing less than one
-    slot a cycle. A null source counts as the empty name. Documents of a source
-    come in an order set by a hash of their id; a document longer than a block fills
-    as many as it needs. Every document appears in epoch 0.
+    favours small sources. The stream is as long as the source needs that has most bytes
+    for its weight; the others repeat their blocks while their weight asks for whole
+    ones. Sources that weigh less, or are not in ``weights``, come once. A null source
+    counts as the empty name. Documents of a source come in an order set by a hash of
+    their id; a document longer than a block fills as many as it needs. Every document
+    appears in epoch 0.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = settled(docs.select(
         "doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
         F.xxhash64(text).alias("text_hash"), (F.octet_length(text) + 1).cast("long").alias("size"),
     ))
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("bytes"))
-    known = {row.source: row.bytes for row in sizes.orderBy(F.desc("bytes"), "source").limit(MOST_SOURCES).collect()}
-    if not known:
-        return rows.select("*", *(F.lit(0).cast("long").alias(c) for c in ("epoch", "block", "slot", "release", "deadline")))
-    rest = rows.agg(F.sum("size")).first()[0] - sum(known.values())
-    names = [*known, *([None] if rest else [])]
-    total = [*known.values(), *([rest] if rest else [])]
-    wanted = [(weights.get(name, 0) if weights else size**smoothing) for name, size in zip(names, total)]
-    slots = [max(1, round(CYCLE * weight / (sum(wanted) or 1))) for weight in wanted]
-    cycle = sum(slots)
-    blocks = [-(-size // block_bytes) for size in total]
-    cycles = max(count / share for count, share in zip(blocks, slots))
-    plan = docs.sparkSession.createDataFrame(
-        [(name, name is None, share, count, max(count, round(share * cycles)), taken) for name, share, count, taken in zip(names, slots, blocks, schedule(slots))],
-        "name string, pooled boolean, share long, blocks long, needed long, taken array<long>",
-    )
-    placed = rows.join(F.broadcast(plan.where("not pooled").select(F.col("name").alias("source"), "name")), "source", "left")
-    placed = placed.withColumn("order", F.xxhash64("doc_id"))
-    placed = running_totals(placed, ["name", "order", "doc_id", "text_hash"], "size", "before")
-    placed = settled(placed)
-    starts = placed.groupBy("name").agg(F.min("before").alias("start"))
-    plan = plan.join(starts, plan.name.eqNullSafe(starts["name"])).drop(starts["name"])
-    placed = placed.join(F.broadcast(plan.withColumnRenamed("name", "planned")), F.col("name").eqNullSafe(F.col("planned")))
+    placed = settled(running_totals(rows.withColumn("order", F.xxhash64("doc_id")), ["source", "order", "doc_id", "text_hash"], "size", "before"))
+    sizes = placed.groupBy("source").agg(F.sum("size").alias("bytes"), F.min("before").alias("start"))
+    if weights is None:
+        sizes = sizes.withColumn("weight", F.pow("bytes", F.lit(smoothing)))
+    else:
+        given = docs.sparkSession.createDataFrame([(name, float(weight)) for name, weight in weights.items()], "source string, weight double")
+        sizes = sizes.join(given, "source", "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
+    sizes = settled(sizes.withColumn("blocks", F.ceil(F.col("bytes") / block_bytes)))
+    length = sizes.where("weight > 0").agg(F.max(F.col("bytes") / block_bytes / F.col("weight"))).first()[0] or 0.0
+    plan = sizes.withColumn("needed", F.greatest("blocks", F.floor(F.col("weight") * length)))
+    turns = settled(_turns(plan, plan.agg(F.sum("needed")).first()[0] or 0))
     first = F.floor((F.col("before") - F.col("start")) / block_bytes)
     return (
-        placed.withColumn("first", first)
+        placed.join(small_side(plan), "source")
+        .withColumn("first", first)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(0), F.floor((F.col("needed") - 1 - F.col("first")) / F.col("blocks"))))))
         .withColumn("block", F.col("first") + F.col("epoch") * F.col("blocks"))
-        .select(
-            "doc_id", "source", "text_hash", "size", "epoch", "block",
-            (F.floor(F.col("block") / F.col("share")) * cycle + F.col("taken")[(F.col("block") % F.col("share")).cast("int")]).alias("slot"),
-            F.floor(F.col("block") * cycle / F.col("share")).alias("release"),
-            F.ceil((F.col("block") + 1) * cycle / F.col("share")).alias("deadline"),
-        )
+        .join(small_side(turns), ["source", "block"])
+        .select("doc_id", "source", "text_hash", "size", "epoch", "block", "slot", "release", "deadline")
     )
 
 

@@ -55,14 +55,28 @@ def test_shards_and_mixture(odd, none):
 
 
 def test_schedule_stays_within_a_block():
-    slots = [1, 7, 20, 36]
-    taken = mixing.schedule(slots)
+    slots = [36, 20, 7, 1]
+    taken = [[] for _ in slots]
+    for source, block, slot, *_ in mixing.schedule(enumerate(slots), 64):
+        assert block == len(taken[source])
+        taken[source].append(slot)
     assert sorted(sum(taken, [])) == list(range(64))
     for share, own in zip(slots, taken):
         for now in range(65):
             assert abs(sum(slot < now for slot in own) - now * share / 64) < 1
 
 
+def test_weights_hold_for_small_and_many_sources(spark):
+    large = [(n, "x" * 999, "large") for n in range(9_000)]
+    small = [(10_000 + n, "y" * 9, f"small{n}") for n in range(1_500)]
+    docs = spark.createDataFrame(large + small, "doc_id long, text string, source string")
+    due = mixing.mixed(docs, block_bytes=1000).collect()
+    assert len(due) == len({row.slot for row in due}) == 10_500
+    asked = mixing.mixed(docs, {"large": 0.9, "small7": 0.1}, block_bytes=1000).groupBy("source").count().collect()
+    assert {row["count"] for row in asked if row.source not in ("large", "small7")} == {1}
+    assert {row.source: row["count"] for row in asked if row.source in ("large", "small7")} == {"large": 9_000, "small7": 1_000}
+
+
 def test_decontamination(spark, odd, none):
     items = spark.createDataFrame([(1, " ".join(f"p{n}" for n in range(20))), (2, None), (3, "one"), (None, "a b c d e f")], "item_id long, text string")
     words = "the quick harbour opens at dawn and every captain brings a silver lantern home".split()
