@@ -10,6 +10,10 @@ the cosine of two passages then tells how much wording they share.
 Each passage is held against every passage of the items. Close pairs are checked
 on the words: the longest common subsequence of the item and the text around the
 passage, and that of the item's ending, where questions have their answer.
+
+Beside that, runs of words that a document has verbatim are looked up by their
+fingerprints, digits and signs included. They need no ending: a copied question
+is enough. Short items, which a passage's vector hardly shows, are found so as a whole.
 """
 
 from __future__ import annotations
@@ -22,12 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefeed.llm.scratch import scratch_tables, settled, small_side
-from pricefeed.llm.words import lists, sliced, words
+from pricefeed.llm.words import Words, chain, lists, sliced, words
 
 #: Words of a block, hashed terms, latent dimensions, items that are searched in one pass.
 BLOCK, TERMS, LATENT, ITEMS = 12, 1 << 14, 64, 4096
-#: Cosine from which words are compared; items with fewer words can't be told from chance.
+#: Cosine from which words are compared; reworded items with fewer words can't be told from chance.
 CLOSE, LEAST_WORDS = 0.5, 5
+#: Words of a verbatim run that is proof enough, and of the shortest item that is looked up; characters count half.
+RUN, LEAST_RUN = 13, 3
 #: Words at the end of an item that count as its answer.
 ANSWER = 8
 
@@ -40,6 +46,11 @@ def _encoded(column: str) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
     return rows
 
 
+def _asked(batch: pa.RecordBatch) -> pa.RecordBatch:
+    found = _encoded("item_id")(batch)
+    return pa.record_batch({"item_id": found.column("item_id"), "text": batch.column("text"), "words": found.column("words")})
+
+
 def _blocks(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words, where each text's begin, terms by block (``TERMS`` fills up the last ones), each text's first block."""
     lengths = batch.column("words").value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
@@ -172,29 +183,98 @@ def _search(latent: np.ndarray, items: list[tuple[int, list[int]]]):
     return run
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_shared: float = 0.6, least_answer: float = 0.75) -> DataFrame:
+def _run_names(names: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the rising ``lengths`` a fingerprint of the run of so many words from every word on."""
+    size = 1
+    for length in lengths:
+        while 2 * size <= length:
+            names = chain(names[:-size], names[size:])
+            size *= 2
+        rest = length - size
+        yield length, chain(names[: max(0, len(names) - rest)], names[rest:])
+
+
+def _owners(found: Words, at: np.ndarray) -> np.ndarray:
+    return np.searchsorted(found.first, at, "right") - 1
+
+
+def _copies(items: list[tuple[int, str, list[int]]]) -> Callable[[pa.RecordBatch], pa.RecordBatch | None]:
+    """Matches of ``items`` (id, text and words of letters) that have a run of words verbatim."""
+    asked = words(pa.array([text for _, text, _ in items], pa.string()), exact=True)
+    count = np.diff(asked.first)
+    wide = np.bincount(asked.text, asked.data[asked.start] >= 0xE0, len(items)) * 2 > count
+    length = np.where(count < LEAST_RUN * (1 + wide), 0, np.minimum(count, RUN * (1 + wide)))
+    known = []
+    for size, runs in _run_names(asked.names(), sorted({*length.tolist()} - {0})):
+        at = np.arange(len(runs))
+        at = at[(length[_owners(asked, at)] == size) & (at + size <= asked.first[_owners(asked, at) + 1])]
+        order = np.argsort(runs[at], kind="stable")
+        marked = np.zeros(1 << 20, bool)
+        marked[runs[at] & np.uint64(len(marked) - 1)] = True
+        known.append((size, runs[at][order], _owners(asked, at)[order], marked))
+
+    def search(text: Words) -> np.ndarray:
+        """Document, item and first word of each match."""
+        found = [np.zeros((0, 3), np.int64)]
+        for (_, runs), (size, keys, owner, marked) in zip(_run_names(text.names(), [size for size, *_ in known]), known):
+            at = np.flatnonzero(marked[runs & np.uint64(len(marked) - 1)])
+            at = at[at + size <= text.first[_owners(text, at) + 1]]
+            low, high = np.searchsorted(keys, runs[at]), np.searchsorted(keys, runs[at], "right")
+            times = high - low
+            which = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - low, times)
+            found.append(np.stack([np.repeat(_owners(text, at), times), owner[which], np.repeat(at, times)], axis=1))
+        found = np.concatenate(found)
+        return found[np.unique(found[:, :2], axis=0, return_index=True)[1]]
+
+    def rows(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        hits = search(words(batch.column("text"), exact=True))
+        if not len(hits):
+            return None
+        batch = batch.take(pa.array(np.unique(hits[:, 0])))
+        text, letters = words(batch.column("text"), exact=True), words(batch.column("text"), letters=True)
+        names, found = letters.names().astype(np.uint32), []
+        for doc, which, at in search(text).tolist():
+            item, near = items[which][2], int(np.searchsorted(letters.start, text.start[at]))
+            low, high = max(letters.first[doc], near - len(item) - BLOCK), min(letters.first[doc + 1], near + len(item) + BLOCK)
+            around = names[low:high].tolist()
+            shares = [common_subsequence(part, around) / len(part) if part else 1.0 for part in (item, item[-ANSWER:])]
+            found.append((doc, items[which][0], int(low - letters.first[doc]), *shares))
+        doc, *rest = zip(*found)
+        return pa.record_batch([batch.column("doc_id").take(pa.array(doc)), *map(pa.array, rest)], ["doc_id", "item_id", "near_word", "shared", "answer_shared"])
+
+    return rows
+
+
+def benchmark_matches(
+    docs: DataFrame, benchmark: DataFrame, least_shared: float = 0.6, least_answer: float = 0.75, surely_shared: float = 0.8
+) -> DataFrame:
     """``doc_id, item_id, near_word, shared, answer_shared``: benchmark items that documents contain.
 
     ``shared`` is the part of the item's words that the text has in the same order
     within about the item's length from word ``near_word``, and ``answer_shared``
-    the same for the item's last words. Letters count, in either case;
-    punctuation and digits don't. Items with fewer than ``LEAST_WORDS`` words,
-    null ids and null texts match nothing. One row for each document and item.
+    the same for the item's last words; both count letters only, in either case. An item
+    matches with ``least_shared`` and ``least_answer``, with ``surely_shared`` alone, or
+    with ``RUN`` words verbatim, where digits and signs count too. Items of fewer words
+    must be there as a whole. Those below ``LEAST_RUN`` words, null ids and null
+    texts match nothing. One row for each document and item.
     """
     with scratch_tables(docs.sparkSession) as store:
         texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
         encoded = store(texts.mapInArrow(sliced(_encoded("doc_id")), "doc_id long, words array<int>"))
-        asked = benchmark.where("item_id is not null").select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text"))
-        asked = store(asked.mapInArrow(sliced(_encoded("item_id")), "item_id long, words array<int>").where(f"size(words) >= {LEAST_WORDS}").distinct())
+        asked = benchmark.where("item_id is not null").where("text is not null").select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text"))
+        asked = store(asked.mapInArrow(sliced(_asked), "item_id long, text string, words array<int>").distinct())
         columns = "doc_id long, item_id long, near_word long, shared double, answer_shared double"
-        found = docs.sparkSession.createDataFrame([], columns)
+        found = copied = docs.sparkSession.createDataFrame([], columns)
         latent, after = None, None
         while items := (asked if after is None else asked.where(F.col("item_id") > after)).orderBy("item_id").limit(ITEMS).collect():
             after = items[-1].item_id
-            latent = latent_terms(encoded) if latent is None else latent
-            known = [(row.item_id, [word & 0xFFFFFFFF for word in row.words]) for row in items]
-            found = found.union(encoded.mapInArrow(_search(latent, known), columns))
-        found = found.where(f"shared >= {least_shared} and answer_shared >= {least_answer}")
+            known = [(row.item_id, row.text, [word & 0xFFFFFFFF for word in row.words]) for row in items]
+            copied = copied.union(texts.mapInArrow(sliced(_copies(known)), columns))
+            if long := [(item, found_words) for item, _, found_words in known if len(found_words) >= LEAST_WORDS]:
+                latent = latent_terms(encoded) if latent is None else latent
+                found = found.union(encoded.mapInArrow(_search(latent, long), columns))
+        alike = f"shared >= {least_shared} and answer_shared >= {least_answer} or shared >= {surely_shared}"
+        found = found.where(alike).union(copied)
         best = F.max_by(F.struct("near_word", "shared", "answer_shared"), F.struct("shared", "answer_shared", -F.col("near_word"))).alias("best")
         return settled(found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*"))
 

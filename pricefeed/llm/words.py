@@ -15,6 +15,11 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _LETTERS = _LOWER.copy()
 _LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = 0x20
+_SIGNS = [ord(c) for c in "+-*/=<>^%"]
+_EXACT = _LOWER.copy()
+_EXACT[[b for b in range(128) if not chr(b).isalnum() and b not in _SIGNS]] = 0x20
+_IS_SIGN = np.zeros(256, bool)
+_IS_SIGN[_SIGNS] = True
 _BYTES = np.array([0] + [(1 << 8 * n) - 1 for n in range(1, 9)], np.uint64)
 
 
@@ -70,11 +75,28 @@ class Words:
         return names
 
 
-def words(texts: pa.Array, lower: bool = False, letters: bool = False) -> Words:
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Where words begin or end without a space; blanks the punctuation of wide characters in ``data``."""
+    cut = np.zeros(len(data) + 4, bool)
+    sign = _IS_SIGN[data]
+    cut[1 : len(data)] = sign[1:] != sign[:-1]
+    wide = np.flatnonzero(data >= 0xE0)
+    if len(wide):
+        cut[wide] = cut[wide + np.where(data[wide] >= 0xF0, 4, 3)] = True
+        lead, second, third = data[wide], data[wide + 1], data[wide + 2]
+        full_width = (lead == 0xEF) & (second == 0xBC) & ((third < 0x90) | ((third > 0x99) & (third < 0xA1)))
+        for k in range(3):
+            data[wide[(lead == 0xE2) & (second <= 0x81) | (lead == 0xE3) & (second == 0x80) | full_width] + k] = 0x20
+    return cut[: len(data)]
+
+
+def words(texts: pa.Array, lower: bool = False, letters: bool = False, exact: bool = False) -> Words:
     """Words are runs of bytes other than space, tab, newline, vertical tab, form feed and return.
 
     A null text has no words. ``lower`` turns A-Z into a-z first; ``letters``
-    also turns all other ASCII characters but a-z into spaces.
+    also turns all other ASCII characters but a-z into spaces. ``exact`` keeps digits
+    and signs of arithmetic, with runs of signs as words, and takes each character of three or
+    more bytes as a word, as most scripts without spaces have them.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -82,16 +104,20 @@ def words(texts: pa.Array, lower: bool = False, letters: bool = False) -> Words:
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
-    if lower or letters:
-        data = (_LETTERS if letters else _LOWER)[data]
+    if lower or letters or exact:
+        data = (_EXACT if exact else _LETTERS if letters else _LOWER)[data]
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(data, none, none, np.zeros(len(offsets), np.int64))
+    cut = _cuts(data) if exact else None
     space = _SPACE[data]
     before, after = np.empty(len(data), bool), np.empty(len(data), bool)
     before[1:], after[:-1] = space[:-1], space[1:]
     before[offsets[offsets < len(data)]] = True
     after[offsets[offsets > 0] - 1] = True
+    if exact:
+        before |= cut
+        after[:-1] |= cut[1:]
     start = np.flatnonzero(before & ~space)
     end = np.flatnonzero(after & ~space) + 1
     return Words(data, start, end, np.searchsorted(start, offsets))

@@ -89,6 +89,18 @@ def test_decontamination(spark, odd, none):
     assert decontamination.without_benchmark(odd, items.limit(0)).count() == 12
 
 
+def test_copied_questions_and_short_items(spark):
+    # Made-up items; the documents copy the first one without its last words, and the short ones as a whole.
+    item = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "pe", "ra") for b in ("st", "nd", "rf", "lk", "mp", "x", "z", "t", "b")]
+    filler = [f"{a}{b}" for a in ("gru", "hin", "jol") for b in ("st", "nd", "rf", "lk", "mp", "x", "z", "t", "b")]
+    before, after = " ".join(filler[:14]), " ".join(filler[14:])
+    asked = [(1, " ".join(item)), (2, "What is 12 + 35?"), (3, "水はなぜ青いのですか。"), (4, "Who wrote Hamlet?")]
+    texts = [" ".join(item[:49]), "what is 12 + 35", "では、水はなぜ青いのですか？さて", "Who wrote Hamlet", "what is 12 + 36", "what is 12 - 35", "水はなぜ赤いのですか", " ".join(item[:10])]
+    docs = spark.createDataFrame([(n, f"{before} {text} {after}") for n, text in enumerate(texts, 1)], "doc_id long, text string")
+    found = decontamination.benchmark_matches(docs, spark.createDataFrame(asked, "item_id long, text string"))
+    assert sorted((row.doc_id, row.item_id) for row in found.collect()) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
 def test_longest_common_subsequence():
     assert decontamination.common_subsequence([1, 2, 3, 2, 4], [9, 1, 2, 2, 9, 4]) == 4
     assert decontamination.common_subsequence([1], []) == 0
