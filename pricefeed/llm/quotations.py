@@ -1,11 +1,12 @@
 """Conversations from messages that quote each other.
 
 Mail and forum replies carry earlier messages as lines with ``>`` marks, one for each
-level. Lines of one level in a row are a passage; its words, without marks and
-white space, are hashed and looked up among the passages that messages of the same
-thread wrote themselves. The first message that wrote a passage is its source. A
-reply answers the latest source that it quotes at its lowest level, and replies
-are then ordered into conversations without the quoted text.
+level. Lines of one level in a row are a passage. Replies often quote only parts of a
+message, so passages, their paragraphs and their lines, without marks and white space,
+are hashed and looked up among those that messages of the same thread wrote
+themselves. The first message that wrote a part is its source. A reply answers the
+source of most of the text that it quotes at its lowest level, the latest of equals,
+and replies are then ordered into conversations without the quoted text.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from pricefeed.llm.scratch import settled
 
 _MARKS = r"^((?:\x20?>)*)"
+#: Words of a line that tells its source within a longer quote; a quote that is one line needs no number.
+LINE_WORDS = 4
 
 
 def _passages(text: Column) -> Column:
@@ -35,6 +38,16 @@ def _passages(text: Column) -> Column:
     return F.aggregate(lines, F.array().cast(kind), add)
 
 
+def _parts(lines: Column, quoted: Column) -> Column:
+    """A passage as a whole, and its paragraphs and lines where it has several; each with its kind and bare text."""
+    whole = F.array_join(lines, "\n")
+    several = lambda parts: F.when(F.size(parts) > 1, parts).otherwise(F.array().cast("array<string>"))
+    telling = F.filter(several(lines), lambda line: ~quoted | (F.size(F.split(F.trim(line), r"\s+")) >= LINE_WORDS))
+    kinds = (F.array(whole), several(F.split(whole, r"\n\s*\n")), telling)
+    bare = lambda kind: lambda part: F.struct(F.lit(kind).alias("kind"), F.lower(F.regexp_replace(part, r"\s+", "")).alias("words"))
+    return F.filter(F.concat(*(F.transform(parts, bare(kind)) for kind, parts in enumerate(kinds))), lambda part: part["words"] != "")
+
+
 def conversations_from_quotes(messages: DataFrame) -> DataFrame:
     """``thread, message, reply_to, start, depth, own_text``: one row for each row of ``messages``.
 
@@ -48,12 +61,17 @@ def conversations_from_quotes(messages: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
     parsed = settled(messages.select("thread", "message", text.alias("text")).withColumn("passages", _passages(F.coalesce("text", F.lit("")))))
     passages = parsed.where("thread is not null and message is not null").select("thread", "message", F.posexplode("passages").alias("place", "passage"))
-    words = F.lower(F.regexp_replace(F.array_join("passage.lines", " "), r"\s+", ""))
-    hashed = passages.select("thread", "message", "passage.level", F.xxhash64(words).alias("a"), F.crc32(words).alias("b"), (words != "").alias("told")).where("told")
+    parts = passages.select("thread", "message", "place", "passage.level", F.explode(_parts(F.col("passage.lines"), F.col("passage.level") > 0)).alias("part"))
+    hashed = parts.select(
+        "thread", "message", "place", "level", "part.kind", F.xxhash64("part.words").alias("a"), F.crc32("part.words").alias("b"), F.char_length("part.words").alias("size")
+    )
     written = hashed.where("level = 0").groupBy("thread", "a", "b").agg(F.min("message").alias("source"))
     quoted = hashed.where("level > 0").join(written, ["thread", "a", "b"]).where("source < message")
-    answered = F.min(F.struct("level", (-F.col("source")).alias("minus")))
-    replies = quoted.groupBy("thread", "message").agg((-answered["minus"]).alias("reply_to"))
+    quote = ["thread", "message", "level", "source"]
+    amounts = quoted.groupBy(*quote, "place", "kind").agg(F.sum("size").alias("size")).groupBy(*quote, "place").agg(F.max("size").alias("size"))
+    amounts = amounts.groupBy(*quote).agg(F.sum("size").alias("size"))
+    answered = F.min(F.struct("level", (-F.col("size")).alias("less"), (-F.col("source")).alias("minus")))
+    replies = amounts.groupBy("thread", "message").agg((-answered["minus"]).alias("reply_to"))
 
     chains = settled(replies.select("thread", "message", F.col("reply_to").alias("start"), F.lit(1).cast("long").alias("depth")))
     while True:

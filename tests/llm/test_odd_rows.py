@@ -162,6 +162,18 @@ def test_quotations(spark):
     assert quotations.conversations_from_quotes(conversations.select("thread", "message", conversations.own_text.alias("text")).limit(0)).count() == 0
 
 
+def test_quotes_of_parts(spark):
+    # Made-up mails.
+    first = "Dear all,\nthe boat leaves at seven.\n\nPlease bring warm clothes and a lamp.\nWho has the key to the shed?"
+    rows = [
+        (1, 1, first), (1, 2, "Dear all,\nI shall be late, do not wait for me."), (1, 3, "> Who has the key to the shed?\nI have."),
+        (1, 4, "> the boat leaves at seven.\nFine.\n> Please bring warm clothes and a lamp.\nI will."), (1, 5, "> Please bring warm clothes\n> and a lamp. Who has the key to the shed?\nNot me."),
+        (1, 6, "> Dear all,\n> I shall be late, do not wait for me.\n> [...]\nPity."),
+    ]
+    found = quotations.conversations_from_quotes(spark.createDataFrame(rows, "thread long, message long, text string")).collect()
+    assert {row.message: row.reply_to for row in found} == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 2}
+
+
 def test_hilbert_curve_visits_neighbours():
     import numpy as np
 
