@@ -4,8 +4,9 @@ Some patterns are proof enough: values assigned to names such as ``token``, acce
 key ids, long hexadecimal runs. Others occur everywhere: host addresses, mail
 addresses, long mixed tokens. A credential of several parts has an identifier, a
 secret and often an endpoint close together, so a weak part is reported only if
-a part that completes it lies within ``SCOPE`` characters of the same text.
-Finding those neighbours is a join on cells of the position. All work is done by
+a part that completes it lies within ``SCOPE`` characters of the same text, from the
+end of one to the start of the other. Finding those neighbours is a join on the cells
+of the text that they touch. All work is done by
 built-in functions.
 """
 
@@ -79,12 +80,13 @@ def credentials(docs: DataFrame) -> DataFrame:
     part = F.array(*(F.lit(role) for role in PARTS.values()))
     texts = found.where(F.size("weak") > 0).groupBy(*key).agg(F.first("sure").alias("sure"), F.first("weak").alias("weak"))
     spans = texts.select(*key, F.explode(F.concat("sure", "weak")).alias("span")).select(
-        *key, "span", part[F.col("span.rank")].alias("part"), F.floor(F.col("span.start") / SCOPE).alias("cell")
+        *key, "span", part[F.col("span.rank")].alias("part"), F.floor(F.col("span.start") / SCOPE).alias("low"), F.floor(F.col("span.end") / SCOPE).alias("high")
     )
-    there = spans.groupBy(*key, "cell", "part").agg(F.min("span.start").alias("first"), F.max("span.start").alias("last"))
-    weak = spans.where(F.col("span.rank") >= len(SURE)).withColumn("near", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)))
-    at = F.col("w.span.start")
-    close = F.least(F.abs(at - F.col("t.first")), F.abs(at - F.col("t.last"))) <= SCOPE
+    there = spans.withColumn("cell", F.explode(F.sequence("low", "high"))).groupBy(*key, "cell", "part").agg(
+        F.min(F.greatest("span.start", F.col("cell") * SCOPE)).alias("first"), F.max(F.least("span.end", (F.col("cell") + 1) * SCOPE)).alias("last")
+    )
+    weak = spans.where(F.col("span.rank") >= len(SURE)).withColumn("near", F.explode(F.sequence(F.col("low") - 1, F.col("high") + 1)))
+    close = F.greatest(F.col("t.first") - F.col("w.span.end"), F.col("w.span.start") - F.col("t.last")) <= SCOPE
     completes = (F.col("w.part") != F.col("t.part")) & ((F.col("w.part") == "secret") | (F.col("t.part") == "secret"))
     same = (F.col("w.text_hash") == F.col("t.text_hash")) & (F.col("w.size") == F.col("t.size")) & (F.col("w.near") == F.col("t.cell"))
     linked = weak.alias("w").join(there.alias("t"), same & close & completes, "left_semi").groupBy(*key).agg(F.collect_set("span").alias("linked"))

@@ -138,6 +138,15 @@ def test_credentials(spark, odd, none):
     assert credentials.credentials(odd).count() == 12 and credentials.credentials(none).count() == 0
 
 
+def test_long_parts_of_credentials(spark):
+    # Made up for the test: none of these is a real credential.
+    token = "Ab1" * 270
+    rows = [(1, f"{token} https://a.example"), (2, f"{token}{' ' * 201}https://a.example"), (3, f"a@b.example{' ' * 200}{token}"), (4, f"https://a.example/{'x/' * 300}?token=abcdefghijklmnop&{'y/' * 300}")]
+    found = {row.doc_id: row.spans for row in credentials.credentials(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == "mixed:0:810,endpoint:811:828" and found[2] == "" and found[3] == "account:0:11,mixed:211:1021"
+    assert "endpoint:0:" in found[4]
+
+
 def test_licences(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "x = 1"), (3, "a/b/d.py", "# SPDX-License-Identifier: GPL-3.0-or-later\nx = 1"),
