@@ -158,6 +158,21 @@ def test_licences(spark):
     assert licences.file_licences(files.limit(0)).count() == 0
 
 
+def test_full_licence_texts(spark):
+    import textwrap
+
+    known = {}
+    for name, text in licences.TEXTS:
+        known.setdefault(name, text)
+    wrapped = lambda name, mark="": textwrap.fill(known[name], 70, initial_indent=mark, subsequent_indent=mark)
+    owner = "Copyright (c) 2019 Ada Example\n\n"
+    rows = [(n, f"{name}/LICENSE", owner + wrapped(name)) for n, name in enumerate(["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"])]
+    rows += [(10, "BSD-3-Clause/src/a.c", "int a;"), (11, "x/a.py", "#!/bin/python\n" + wrapped("Apache-2.0", "# ") + "\n\nimport os\n"), (12, "x/b.c", "/*\n" + wrapped("GPL-3.0", " * ") + "\n */\nint b;")]
+    rows += [(13, "y/COPYING", "  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.\n" + "Other terms follow here.\n" * 50), (14, "x/c.c", "int c;\n" * 9)]
+    found = {row.file_id: row.licence for row in licences.file_licences(spark.createDataFrame(rows, "file_id long, path string, text string")).collect()}
+    assert found == {0: "MIT", 1: "ISC", 2: "BSD-2-Clause", 3: "BSD-3-Clause", 10: "BSD-3-Clause", 11: "Apache-2.0", 12: "GPL-3.0", 13: "GPL-3.0", 14: None}
+
+
 def test_quotations(spark):
     # Made-up mails.
     rows = [
