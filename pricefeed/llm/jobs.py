@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricefeed.llm import credentials, decontamination, hilbert_shards, mixing, near_duplicates, quality, repeated_passages, vector_search
+from pricefeed.llm import credentials, decontamination, hilbert_shards, mixing, near_duplicates, near_vectors, quality, repeated_passages, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,8 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_credentials(spark: SparkSession, folder: str) -> DataFrame:
     """Places of passwords, keys and tokens in documents."""
     return credentials.credentials(_table(spark, folder, "documents"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
