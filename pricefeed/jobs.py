@@ -428,12 +428,12 @@ def backfill_range(
 
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Build, check and publish staging and the marts; rows per model."""
-    out = new_run_dir(spark, "marts")
-    _, counts = build.build_marts(
-        spark, tb.product_price(spark, folder), tb.schema_drift_log(spark, folder), out,
+    root = new_run_dir(spark, "marts")
+    build.build_marts(
+        spark, tb.product_price(spark, folder), tb.schema_drift_log(spark, folder), root,
         tb.vendor_field_map(spark, folder).select("vendor"),
     )
-    return counts
+    return build.row_counts(spark, root)
 
 
 def silver_dedupe(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import compare
 from pricefeed import jobs
+from pricefeed.operators import quality as q
 from pricefeed.plans import build, daily
 from pricefeed.sources import bronze
 from pricefeed.sources import tables as tb
@@ -183,15 +184,70 @@ def test_runs_replace_what_they_cover_and_keep_their_clocks(spark, scratch_dir):
     assert runs == {(1, DAY_ONE): (2, 1, 0, 1, 3), (1, DAY_TWO): (1, 2, 1, 1, 0), (2, DAY_TWO): (1, 1, 1, 0, 1)}
 
 
+def _trend(spark, wh):
+    return sorted((r.price_date, r.observation_count, r.last_ingested_at.day) for r in build.read_model(spark, wh.marts, build.TREND).collect())
+
+
 def test_marts_show_what_was_ingested(spark, scratch_dir):
     wh = _landed(spark, scratch_dir, [
         (1, 0, DAY_ONE, '{"item": "tea", "cost": 5}'), (2, 0, DAY_TWO, '{"item": "tea", "cost": 4}')])
     for batch, load_time in ((1, "2026-07-01"), (2, "2026-07-02")):
         daily.run_day(spark, wh, batch, _map(spark), None, load_time)
         daily.build_marts(spark, wh)
-    trend = spark.read.parquet(f"{wh.marts}/{build.TREND}")
-    assert sorted((r.price_date, r.observation_count, r.last_ingested_at.day) for r in trend.collect()) == [
-        (DAY_ONE, 1, 1), (DAY_TWO, 1, 2)]
-    comparison = spark.read.parquet(f"{wh.marts}/{build.COMPARISON}").collect()
+    assert _trend(spark, wh) == [(DAY_ONE, 1, 1), (DAY_TWO, 1, 2)]
+    comparison = build.read_model(spark, wh.marts, build.COMPARISON).collect()
     assert [(r.product_name, r.effective_price_rand) for r in comparison] == [("tea", decimal.Decimal(4))]
-    assert spark.read.parquet(f"{wh.marts}/{build.DRIFT_FEED}").count() == 2
+    assert build.read_model(spark, wh.marts, build.DRIFT_FEED).count() == 2
+    # Only the second day was written again.
+    written = spark.read.parquet(f"{wh.marts}/{build.TREND}").groupBy("build").agg(F.collect_set("price_date").alias("days")).collect()
+    assert {r.build: r.days for r in written} == {1: [DAY_ONE], 2: [DAY_TWO]}
+
+
+def test_retried_and_emptied_days_reach_the_marts(spark, scratch_dir):
+    wh = _landed(spark, scratch_dir, [
+        (1, 0, DAY_ONE, '{"item": "tea", "cost": 5, "list": "none"}'), (2, 0, DAY_TWO, '{"item": "tea", "cost": 4, "list": 3}')])
+    scope = daily.landed_runs(spark, wh).where("batch_id = 1")
+    # Batch 1 stops before silver; batch 2 runs later and is published first.
+    daily.write_drift_log(daily.prepare_run(spark, wh, scope, _map(spark), None, "2026-07-01"), wh)
+    daily.run_day(spark, wh, 2, _map(spark), None, "2026-07-02")
+    daily.build_marts(spark, wh)
+    assert _trend(spark, wh) == [(DAY_TWO, 1, 2)]
+    daily.run_day(spark, wh, 1, _map(spark), None, "2026-07-03")
+    daily.build_marts(spark, wh)
+    assert _trend(spark, wh) == [(DAY_ONE, 1, 1), (DAY_TWO, 1, 2)]
+    # Under the new map the first day has no price any more.
+    daily.reharmonize_vendor(spark, wh, "corner_shop", _map(spark, "list"), None, "2026-07-04")
+    daily.build_marts(spark, wh)
+    assert _trend(spark, wh) == [(DAY_TWO, 1, 4)]
+    assert build.read_model(spark, wh.marts, build.STAGING).count() == 1
+    builds = build.read_builds(spark, wh.marts).count()
+    daily.build_marts(spark, wh)
+    assert _trend(spark, wh) == [(DAY_TWO, 1, 4)]
+    # Nothing changed, so neither staging nor the trend was built again.
+    assert build.read_builds(spark, wh.marts).count() == builds + 3
+
+
+def test_failed_checks_leave_the_last_good_version(spark, scratch_dir):
+    wh = _landed(spark, scratch_dir, [(1, 0, DAY_ONE, '{"item": "tea", "cost": 5}'), (2, 0, DAY_TWO, '{"item": "tea", "cost": 4}')])
+    known, none = (spark.createDataFrame([(v,)], "vendor string") for v in ("corner_shop", "another_shop"))
+    daily.run_day(spark, wh, 1, _map(spark), None, "2026-07-01")
+    daily.build_marts(spark, wh, known, strict=True)
+    daily.run_day(spark, wh, 2, _map(spark), None, "2026-07-02")
+    report = {(r.table, r.check): r.status for r in daily.build_marts(spark, wh, none, strict=True).collect()}
+    assert report[build.STAGING, "accepted_values:vendor"] == q.FAIL and report[build.TREND, "unique:trend_key"] == q.SKIPPED
+    statuses = {r.model: r.status for r in build.read_builds(spark, wh.marts).where("build = 2").collect()}
+    assert statuses == {build.STAGING: "failed", build.COMPARISON: "skipped", build.POSITION: "skipped", build.TREND: "skipped", build.DRIFT_FEED: "failed"}
+    assert _trend(spark, wh) == [(DAY_ONE, 1, 1)] and build.read_model(spark, wh.marts, build.DRIFT_FEED).count() == 2
+    # The days of the failed build are made up for by the next one.
+    daily.build_marts(spark, wh, known, strict=True)
+    assert _trend(spark, wh) == [(DAY_ONE, 1, 1), (DAY_TWO, 1, 2)]
+
+
+def test_new_silver_rows_get_ids_of_their_own(spark, sf0001, scratch_dir):
+    wh = _landed(spark, scratch_dir, [(9, 0, DAY_ONE, '{"item": "tea", "cost": 5}'), (9, 1, DAY_TWO, '{"item": "tea", "cost": 4}')])
+    silver = tb.product_price(spark, sf0001)
+    assert daily.adopt(silver, tb.schema_drift_log(spark, sf0001), wh) == silver.count()
+    daily.run_day(spark, wh, 9, _map(spark), None, "2026-07-02")
+    ids = daily.stored_silver(spark, wh).select("id")
+    assert ids.distinct().count() == ids.where("id is not null").count() == silver.count() + 2
+    assert compare.diff(compare.spark_rows(daily.stored_silver(spark, wh).where("batch_id != 9").select(*silver.columns)), compare.spark_rows(silver)) == ""
