@@ -1,80 +1,31 @@
-"""Schema drift on a stream, with the last type of each vendor field as keyed state.
+"""Schema drift on a stream, with the last type of each vendor field as stored state.
 
-Field observations of the landed stream are grouped by ``(vendor, field)``
-and passed to a pandas state function. Rows of a group reach it unordered,
-so it sorts them by arrival ``(batch_id, seq)`` first; the state is the
-field's last type label and never expires. A field the state has not seen
-yet starts from the seed registry (the drift log's snapshot), joined to the
-stream as a small static table.
+For callers who want only drift. Each micro-batch compares its records with the
+registry that the one before it left, and stores the registry it leaves itself: one
+row for each vendor field, which never expires. The comparison is that of the batch
+jobs, so a vendor field that most records carry is still spread over many tasks.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from pricefeed.operators.drift import EVENT_COLUMNS, NEW_FIELD, TYPE_CHANGE, registry_snapshot
-from pricefeed.operators.payload import field_observations, parse_records
-
-EVENT_SCHEMA = (
-    "batch_id bigint, seq bigint, vendor string, field string, kind string, "
-    "old_type string, new_type string, field_pos int"
-)
-STATE_SCHEMA = "label string"
+from pyspark.sql.streaming import StreamingQuery
 
+from pricefeed.operators.payload import field_observations
+from pricefeed.plans.ingest import prepare_records
+from pricefeed.session import materialize
+from pricefeed.streaming.ingest import StreamTables, registry_seed, start_stream, write_drift
 
-def drift_events_of_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Drift events of one vendor field in one micro-batch, advancing its state.
 
-    Each row's known type is the previous row's label; the first row's is the
-    state, else the seed. A row is an event where no type was known yet
-    (``new_field``) or where the known type differs (``type_change``).
-    """
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["batch_id", "seq"], kind="stable")
-    labels = pdf["type_label"].to_numpy(dtype=object)
-    if state.exists:
-        known, first_previous = True, state.get[0]
-    else:
-        known = bool(pdf["seed_known"].iloc[0])
-        first_previous = pdf["seed_type"].iloc[0] if known else None
-    previous = np.empty(len(labels), dtype=object)
-    previous[0] = first_previous
-    previous[1:] = labels[:-1]
-    new = np.zeros(len(labels), dtype=bool)
-    new[0] = not known
-    event = new | (previous != labels)
-    out = pd.DataFrame({
-        "batch_id": pdf["batch_id"].to_numpy()[event],
-        "seq": pdf["seq"].to_numpy()[event],
-        "vendor": key[0],
-        "field": key[1],
-        "kind": np.where(new[event], NEW_FIELD, TYPE_CHANGE),
-        "old_type": np.where(new[event], None, previous[event]),
-        "new_type": labels[event],
-        "field_pos": pdf["field_pos"].to_numpy()[event],
-    })
-    state.update((labels[-1],))
-    yield out[EVENT_COLUMNS]
+def start_drift(
+    spark: SparkSession, bronze_root: str, tables: StreamTables, drift_log_seed: DataFrame | None, detected_at,
+    landings_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Start a stream that appends drift events to ``tables.drift_log``, each once."""
+    seed = registry_seed(drift_log_seed)
 
+    def handle(records: DataFrame, epoch: int) -> None:
+        observations = materialize(field_observations(prepare_records(records)))
+        write_drift(observations, epoch, tables, seed, detected_at)
 
-def drift_stream(records: DataFrame, drift_log_seed: DataFrame | None) -> DataFrame:
-    """Drift events of a stream of landed records (``batch_id, seq, vendor, raw_payload``)."""
-    spark: SparkSession = records.sparkSession
-    observations = field_observations(parse_records(records.withColumn("copies", F.lit(1))))
-    if drift_log_seed is not None:
-        seed = registry_snapshot(drift_log_seed).select(
-            "vendor", "field", F.col("type").alias("seed_type"), F.lit(True).alias("seed_known")
-        )
-    else:
-        seed = spark.createDataFrame([], "vendor string, field string, seed_type string, seed_known boolean")
-    seeded = observations.join(seed, ["vendor", "field"], "left").withColumn(
-        "seed_known", F.coalesce(F.col("seed_known"), F.lit(False))
-    )
-    return seeded.groupBy("vendor", "field").applyInPandasWithState(
-        drift_events_of_group, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    return start_stream(spark, bronze_root, tables, handle, landings_per_trigger, available_now)
