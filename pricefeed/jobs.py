@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pricefeed.operators import analytics as an
 from pricefeed.operators import audits as au
 from pricefeed.operators import drift as drift_ops
+from pricefeed.operators import field_mapping as fm
 from pricefeed.operators import harmonize as harm
 from pricefeed.operators import marts
 from pricefeed.operators import payload as pl
+from pricefeed.operators import price_history as ph
 from pricefeed.operators import quality as q
 from pricefeed.plans import build, daily, maintenance
 from pricefeed.plans import ingest as ing
@@ -454,3 +456,33 @@ def quarantine_summary(spark: SparkSession, folder: str, load_time: str = DEFAUL
     parsed = _parsed(spark, folder, shared=True)
     result = ing.ingest(parsed, tb.vendor_field_map(spark, folder), tb.schema_drift_log(spark, folder), load_time)
     return au.quarantine_summary(parsed, result.harmonized)
+
+
+def was_price_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor, how many advertised original prices were ever charged before."""
+    return ph.was_price_audit(marts.staging_prices(au.silver_dedupe(tb.product_price(spark, folder))))
+
+
+def vendor_basket_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily cost of a fixed basket per vendor, and how it compares with all vendors."""
+    return ph.vendor_basket_index(_staging(spark, folder))
+
+
+def misread_prices(spark: SparkSession, folder: str, load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Newly landed prices ten times above or below what their product usually costs."""
+    mapped = materialize(_mapped(spark, folder))
+    rows = harm.with_reject_reason(harm.harmonize(mapped)).where("reject_reason is null")
+    rows = rows.select(*[c for c in tb.SILVER_COLUMNS if c in rows.columns], ing.event_time("dt").alias("observed_at")).withColumns(
+        {"ingested_at": F.lit(load_time).cast("timestamp"), "schema_drift_fields": F.array().cast("array<string>")})
+    return ph.misread_prices(materialize(marts.staging_prices(rows)), harm.map_vendor_fields(mapped))
+
+
+def drift_rename_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of redesigned feeds that may be new names of fields that disappeared."""
+    return fm.rename_candidates(ing.prepare_records(tb.read_table(spark, folder, tb.REDESIGNED_FEEDS)))
+
+
+def propose_field_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Field mappings for vendors that have none, after how other vendors map the same names."""
+    feeds = [_parsed(spark, folder), ing.prepare_records(tb.read_table(spark, folder, tb.REDESIGNED_FEEDS))]
+    return fm.proposed_field_map(feeds[0].unionByName(feeds[1]), tb.vendor_field_map(spark, folder))

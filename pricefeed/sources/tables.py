@@ -15,6 +15,7 @@ FEED_RECORDS = "feed_records"
 VENDOR_FIELD_MAP = "vendor_field_map"
 PRODUCT_PRICE = "product_price"
 SCHEMA_DRIFT_LOG = "schema_drift_log"
+REDESIGNED_FEEDS = "redesigned_feeds"
 
 # Silver columns in table order (the row id is stamped on load).
 SILVER_COLUMNS = (
