@@ -137,14 +137,16 @@ def _notices(lines: DataFrame, templates: list[tuple[str, str]], idf: dict[str,
     idfs = F.create_map(*(F.lit(x) for term, value in idf.items() for x in (term, value)))
 
     gate = r"(?i)(?<![a-z0-9])(" + "|".join(sorted(needed)) + r")(?![a-z0-9])"
-    texts = lines.where(F.col("line").rlike(gate)).select(F.lower("line").alias("line")).distinct().withColumn("terms", _split(F.col("line")))
-    parts = texts.select("line", F.explode("terms").alias("term")).groupBy("line", "term").count()
+    key = ["hash", "check"]
+    found = lines.where(F.col("line").rlike(gate)).withColumn("line", F.lower("line"))
+    found = settled(found.select("file_id", "path", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("check"), _split(F.col("line")).alias("terms")))
+    parts = found.dropDuplicates(key).select(*key, F.explode("terms").alias("term")).groupBy(*key, "term").count()
     parts = parts.withColumn("value", F.col("count") * F.coalesce(idfs[F.col("term")], F.lit(unknown)))
-    norms = parts.groupBy("line").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    scores = parts.join(table, "term").groupBy("line", "template", "licence").agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
-    scores = scores.join(norms, "line").select("line", "licence", F.round(F.col("dot") / F.col("norm"), 9).alias("similarity")).where(f"similarity >= {close}")
-    best = scores.groupBy("line").agg(F.min(F.struct((-F.col("similarity")).alias("minus"), "licence")).alias("best"))
-    return lines.where(F.col("line").rlike(gate)).withColumn("line", F.lower("line")).join(best, "line").select("file_id", "path", "best")
+    norms = parts.groupBy(*key).agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+    scores = parts.join(table, "term").groupBy(*key, "template", "licence").agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
+    scores = scores.join(norms, key).select(*key, "licence", F.round(F.col("dot") / F.col("norm"), 9).alias("similarity")).where(f"similarity >= {close}")
+    best = scores.groupBy(*key).agg(F.min(F.struct((-F.col("similarity")).alias("minus"), "licence")).alias("best"))
+    return found.join(best, key).select("file_id", "path", "best")
 
 
 def file_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, texts: list[tuple[str, str]] = TEXTS, close: float = 0.7) -> DataFrame:
