@@ -15,6 +15,7 @@ reads all documents where they lie, without a shuffle.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricefeed.llm.scratch import scratch_tables
 from pricefeed.llm.words import lists, mix, u64, words
 
 #: Hashed words of the text view. The classifier uses those whose share of bad documents differs
@@ -32,6 +34,8 @@ STEM = 5
 #: Hashed sources and languages of the page view.
 SOURCES, LANGUAGES = 64, 16
 _MEASURES = 10
+#: Labelled documents without which nothing is learnt.
+LEAST_LABELS = 20
 
 
 def text_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +74,7 @@ def page_view(texts: pa.Array, source: pa.Array, lang: pa.Array) -> np.ndarray:
     for column, width, at in ((source, SOURCES, 0), (lang, LANGUAGES, SOURCES)):
         known = column.cast(pa.string()).fill_null("").dictionary_encode()
         values = known.dictionary.to_pylist()
-        code = np.array([sum(value.encode()) * 31 + len(value) for value in values], np.int64) if values else np.zeros(0, np.int64)
+        code = np.array([zlib.crc32(value.encode()) for value in values], np.int64)
         kinds[np.arange(n), at + code[known.indices.to_numpy(zero_copy_only=False)] % width] = 1
     return np.hstack([measures, kinds])
 
@@ -147,35 +151,37 @@ def _features(batches):
         })
 
 
+def _telling_terms(labelled: DataFrame) -> np.ndarray:
+    """The hashed words whose share of bad documents differs most from the average, in ascending order."""
+    all_bad = labelled.agg(F.avg((F.col("good") == 0).cast("double"))).first()[0] or 0.0
+    seen = labelled.select(F.explode("terms").alias("term"), (F.col("good") == 0).cast("int").alias("bad")).groupBy("term").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
+    expected = F.col("n") * all_bad
+    telling = seen.where("n >= 3").select("term", (F.pow(F.col("bad") - expected, 2) / (expected + 1)).alias("telling")).where(F.col("telling") >= TELLING)
+    return np.array(sorted(row["term"] for row in telling.orderBy(F.desc("telling"), "term").limit(CHOSEN).collect()), int)
+
+
 def train(docs: DataFrame, labels: DataFrame, most: int = 10_000, rounds: int = 3, sure: float = 0.98) -> QualityModel:
     """Co-train on at most ``most`` labelled documents and as many others.
 
     ``labels`` has ``doc_id, quality, toxic``; good is quality 1 and not toxic,
     and with contradicting rows a document isn't good. Without both good and bad
-    examples the model calls everything good.
+    examples, or with fewer than :data:`LEAST_LABELS`, the model calls everything good.
     """
-    rows = _sample(docs, labels, most).mapInArrow(_features, "doc_id long, good int, terms array<int>, page array<double>").toArrow().combine_chunks().sort_by("doc_id")
-    good = rows["good"].to_numpy()
+    with scratch_tables(docs.sparkSession) as store:
+        sample = _sample(docs, labels, most).mapInArrow(_features, "doc_id long, good int, terms array<int>, page array<double>")
+        sample = store(sample.withColumn("held", F.col("good").isNotNull() & (F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(4)) == 0)))
+        chosen = _telling_terms(sample.where("good is not null and not held"))
+        kept = F.filter("terms", lambda term: F.array_contains(F.lit(chosen.tolist()).cast("array<int>"), term))
+        rows = sample.select("doc_id", "good", "held", kept.alias("terms"), F.col("page").cast("array<float>").alias("page")).toArrow().combine_chunks().sort_by("doc_id")
+    good, held = rows["good"].to_numpy(), np.flatnonzero(rows["held"].to_numpy())
     labelled = np.flatnonzero(~np.isnan(good.astype(float)))
-    if len(np.unique(good[labelled])) < 2 or len(labelled) < 20:
-        return QualityModel(np.zeros(TERMS + 1), np.zeros(_MEASURES + SOURCES + LANGUAGES + 1), np.array([0, 0, 0, 9.0]))
-    held = np.random.default_rng(5).permutation(labelled)[::4]
     fit, pool = np.setdiff1d(labelled, held), np.setdiff1d(np.arange(len(good)), labelled)
+    if len(labelled) < LEAST_LABELS or any(len(np.unique(good[part])) < 2 for part in (fit, held)):
+        return QualityModel(np.zeros(TERMS + 1), np.zeros(_MEASURES + SOURCES + LANGUAGES + 1), np.array([0, 0, 0, 9.0]))
 
     terms = rows["terms"].combine_chunks()
-    size = terms.value_lengths().to_numpy()
-    owner, term = np.repeat(np.arange(len(good)), size), terms.flatten().to_numpy()
-    is_fit, bad = np.isin(owner, fit), good.astype(float)[owner] == 0
-    seen, seen_bad = (np.bincount(term[part], minlength=TERMS) for part in (is_fit, is_fit & bad))
-    expected = seen * (good[fit] == 0).mean()
-    telling = np.where(seen >= 3, (seen_bad - expected) ** 2 / (expected + 1), 0)
-    chosen = np.argsort(-telling, kind="stable")[:CHOSEN]
-    chosen = np.sort(chosen[telling[chosen] >= TELLING])
-    place = np.full(TERMS, -1)
-    place[chosen] = np.arange(len(chosen))
     content = np.zeros((len(good), len(chosen)), np.float32)
-    kept = place[term] >= 0
-    content[owner[kept], place[term[kept]]] = 1
+    content[np.repeat(np.arange(len(good)), terms.value_lengths().to_numpy()), np.searchsorted(chosen, terms.flatten().to_numpy())] = 1
     views = [content, np.stack(rows["page"].to_numpy())]
 
     def calibrated(view: np.ndarray, w: np.ndarray) -> np.ndarray:
