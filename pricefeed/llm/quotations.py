@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricefeed.llm.scratch import settled
 
-_MARKS = r"^((?:\x20?>)*)"
+_MARKS = r"^((?:\x20?>)*+)"
 #: Words of a line that tells its source within a longer quote; a quote that is one line needs no number.
 LINE_WORDS = 4
 
@@ -25,17 +25,18 @@ def _passages(text: Column) -> Column:
     """Passages of a text in order, each with its quote level and lines."""
     lines = F.transform(F.split(text, "\r?\n"), lambda line: F.struct(
         F.char_length(F.translate(F.regexp_extract(line, _MARKS, 1), " ", "")).alias("level"),
-        F.array(F.regexp_replace(line, _MARKS + r"\x20?", "")).alias("lines"),
+        F.regexp_replace(line, _MARKS + r"\x20?", "").alias("line"),
     ))
-    kind = "array<struct<level:int,lines:array<string>>>"
 
-    def add(done: Column, line: Column) -> Column:
-        last = F.element_at(done, -1)
-        grown = F.struct(line["level"].alias("level"), F.concat(last["lines"], line["lines"]).alias("lines"))
-        joins = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["level"] == line["level"])
-        return F.when(joins, F.concat(F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), F.array(grown))).otherwise(F.concat(done, F.array(line)))
+    def grouped(lines: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(lines) - 1)
+        starts = F.filter(places, lambda n: (n == 0) | (F.get(lines, n)["level"] != F.get(lines, n - 1)["level"]))
+        ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.size(lines)))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(
+            F.get(lines, start)["level"].alias("level"), F.transform(F.slice(lines, start + 1, end - start), lambda line: line["line"]).alias("lines")
+        ))
 
-    return F.aggregate(lines, F.array().cast(kind), add)
+    return F.get(F.transform(F.array(lines), grouped), F.lit(0))
 
 
 def _parts(lines: Column, quoted: Column) -> Column:
