@@ -27,7 +27,7 @@ SURE = {
 #: Weak kinds, ranked after the sure ones.
 WEAK = {
     "mixed": (r"(?<![A-Za-z0-9+/_=-])(?=[a-z+/_=-]*[A-Z0-9])(?=[A-Z0-9+/_=-]*[a-z])[A-Za-z0-9+/_=-]{20,}", 0, 20),
-    "account": (r"[A-Za-z0-9._-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+", 0, 1),
+    "account": (r"[A-Za-z0-9._-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})++", 0, 1),
     "endpoint": (r"https?://[^\s\"'<>]+|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9.])", 0, 1),
 }
 #: What a part is within a credential.
@@ -35,6 +35,8 @@ PARTS = {"assign": "secret", "access": "identifier", "hex": "secret", "mixed": "
 _RANK = {kind: rank for rank, kind in enumerate(PARTS)}
 SCOPE = 200
 _SPANS = "array<struct<start:int,rank:int,end:int>>"
+#: Matches placed at once; keeps the cost of a text in proportion to its matches.
+BLOCK = 256
 
 
 def _spans(text: Column, kind: str) -> Column:
@@ -44,17 +46,22 @@ def _spans(text: Column, kind: str) -> Column:
     matches = F.transform(F.regexp_extract_all(text, regex, F.lit(0)), F.char_length)
     counted = F.transform(F.regexp_extract_all(text, regex, F.lit(group)), F.char_length)
     steps = F.arrays_zip(F.transform(F.split(text, pattern), F.char_length).alias("gap"), matches.alias("size"), counted.alias("counted"))
-    start = F.struct(F.lit(0).alias("at"), F.lit(None).cast(_SPANS).alias("found"))
 
     def add(done: Column, step: Column) -> Column:
         begin = done["at"] + step["gap"]
         end = begin + step["size"]
         span = F.array(F.struct(begin.alias("start"), F.lit(_RANK[kind]).alias("rank"), end.alias("end")))
-        found = F.coalesce(done["found"], F.array().cast(_SPANS))
-        return F.struct(F.coalesce(end, begin).alias("at"), F.when(step["counted"] >= least, F.concat(found, span)).otherwise(found).alias("found"))
+        return F.struct(F.coalesce(end, begin).alias("at"), F.when(step["counted"] >= least, F.concat(done["found"], span)).otherwise(done["found"]).alias("found"))
 
-    spans = F.aggregate(steps, start, add, lambda done: done["found"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPANS))
+    def placed(steps: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / BLOCK).cast("int")), lambda n: F.slice(steps, n * BLOCK + 1, F.lit(BLOCK)))
+        length = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda all, step: all + step["gap"] + F.coalesce(step["size"], F.lit(0))))
+        starts = F.aggregate(length, F.array(F.lit(0)), lambda done, size: F.concat(done, F.array(F.element_at(done, -1) + size)))
+        empty = F.array().cast(_SPANS)
+        spans = lambda block, start: F.aggregate(block, F.struct(start.alias("at"), empty.alias("found")), add, lambda done: done["found"])
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), spans))
+
+    return F.when(text.rlike(pattern), F.get(F.transform(F.array(steps), placed), F.lit(0))).otherwise(F.array().cast(_SPANS))
 
 
 def _written(spans: Column) -> Column:
