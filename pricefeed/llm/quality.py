@@ -171,7 +171,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 10_000, rounds: int =
         sample = _sample(docs, labels, most).mapInArrow(_features, "doc_id long, good int, terms array<int>, page array<double>")
         sample = store(sample.withColumn("held", F.col("good").isNotNull() & (F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(4)) == 0)))
         chosen = _telling_terms(sample.where("good is not null and not held"))
-        kept = F.filter("terms", lambda term: F.array_contains(F.lit(chosen.tolist()).cast("array<int>"), term))
+        kept = F.array_intersect("terms", F.lit(chosen.tolist()).cast("array<int>"))
         rows = sample.select("doc_id", "good", "held", kept.alias("terms"), F.col("page").cast("array<float>").alias("page")).toArrow().combine_chunks().sort_by("doc_id")
     good, held = rows["good"].to_numpy(), np.flatnonzero(rows["held"].to_numpy())
     labelled = np.flatnonzero(~np.isnan(good.astype(float)))
