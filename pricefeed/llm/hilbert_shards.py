@@ -92,5 +92,6 @@ def sharded_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """``docs`` with ``shard`` and ``curve``, sorted along the curve and cut into files by it."""
     keyed = _keyed(docs.select("doc_id", "text", "source", "lang")).drop("text")
     placed = _placed(settled(keyed), shards)
-    found = _keyed(docs.drop("shard", "curve")).join(placed, _TEXT).select(*(c for c in docs.columns if c not in ("shard", "curve")), "shard", "curve")
+    rows = docs.select("text", F.struct(*(c for c in docs.columns if c not in ("shard", "curve"))).alias("row"))
+    found = _keyed(rows).join(placed, _TEXT).select("row.*", "shard", "curve")
     return found.repartitionByRange("shard", "curve", "doc_id").sortWithinPartitions("shard", "curve", "doc_id")

@@ -54,6 +54,13 @@ def test_shards_and_mixture(odd, none):
     assert mixing.mixed(none).count() == mixing.mixed_documents(none).count() == 0
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b", "en", "x", -7, "mine"), (2, None, None, None, None, None)], "doc_id long, text string, lang string, source string, size long, text_hash string")
+    found = hilbert_shards.sharded_documents(docs, shards=2)
+    assert found.columns == [*docs.columns, "shard", "curve"]
+    assert {(row.doc_id, row.size, row.text_hash) for row in found.collect()} == {(1, -7, "mine"), (2, None, None)}
+
+
 def test_schedule_stays_within_a_block():
     slots = [36, 20, 7, 1]
     taken = [[] for _ in slots]
