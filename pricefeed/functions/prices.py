@@ -1,6 +1,6 @@
 """Price parsing and exact decimal rounding.
 
-Vendors send prices as JSON numbers or as currency text such as ``"R18.99"``
+Vendors send prices as JSON numbers or as currency text such as ``"R7.45"``
 or ``"R1,021.00"``. Everything here is a built-in Column expression, so it
 stays inside the JVM and whole-stage code generation.
 """

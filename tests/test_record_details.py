@@ -65,8 +65,8 @@ def test_price_parsing_rules(spark):
 
     # Price values as vendors send them, made up for the test.
     cases = {
-        '"R18.99"': Decimal("18.99"), "22.5": Decimal("22.50"), "null": None, '"Rabc"': None,
-        '"not-a-price"': None, "[1,2]": None, '"R1,021.00"': Decimal("1021.00"), '"R18,99"': Decimal("1899.00"),
+        '"R7.45"': Decimal("7.45"), "310.2": Decimal("310.20"), "null": None, '"Rten"': None,
+        '"on request"': None, "[1,2]": None, '"R1,021.00"': Decimal("1021.00"), '"R18,99"': Decimal("1899.00"),
         '" R5 "': Decimal("5.00"), '"-5"': Decimal("-5.00"), "true": Decimal("1.00"), "false": Decimal("0.00"),
         '"r18.99"': None, '"R1 299.00"': None, '""': None, '"1d"': None, "{}": None, '"nan"': None,
         '"inf"': None, '"1_000"': None, '"\\u00a0R7.50\\u00a0"': Decimal("7.50"), "1.005": Decimal("1.01"),
