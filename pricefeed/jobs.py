@@ -32,14 +32,14 @@ DEFAULT_LOAD_TIME = "2026-07-15 00:00:00"
 
 # ---------------------------------------------------------------- landed records
 
-def _parsed(spark: SparkSession, folder: str, shared: bool = False) -> DataFrame:
+def _parsed(spark: SparkSession, folder: str, shared: bool = False, types_only: bool = False) -> DataFrame:
     """De-duplicated, parsed and triaged records.
 
     ``shared``: the caller reads the parsed records in more than one branch
     (drift and mapping), so they are parsed once into the checkpoint folder
-    instead of once per branch.
+    instead of once per branch. ``types_only``: it needs no values.
     """
-    parsed = ing.prepare_records(tb.feed_records(spark, folder))
+    parsed = ing.prepare_records(tb.feed_records(spark, folder), types_only)
     return materialize(parsed) if shared else parsed
 
 
@@ -62,7 +62,7 @@ def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def field_types(spark: SparkSession, folder: str) -> DataFrame:
     """Per vendor, field and type label: how many records and which batches."""
-    obs = pl.field_observations(_parsed(spark, folder))
+    obs = pl.field_observations(_parsed(spark, folder, types_only=True))
     return obs.groupBy("vendor", "field", "type_label").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("batch_id").alias("first_batch_id"),
@@ -74,13 +74,13 @@ def field_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def drift_events(spark: SparkSession, folder: str) -> DataFrame:
     """Drift events of the landed records, starting from an empty registry."""
-    return ing.drift_resume(_parsed(spark, folder)).select(*drift_ops.EVENT_COLUMNS)
+    return ing.drift_resume(_parsed(spark, folder, types_only=True)).select(*drift_ops.EVENT_COLUMNS)
 
 
 def drift_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Drift events of the landed records, continuing from the logged registry."""
     log = tb.schema_drift_log(spark, folder)
-    return ing.drift_resume(_parsed(spark, folder), log).select(*drift_ops.EVENT_COLUMNS)
+    return ing.drift_resume(_parsed(spark, folder, types_only=True), log).select(*drift_ops.EVENT_COLUMNS)
 
 
 def drift_record_flags(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,3 +58,11 @@ def test_drift_feed_ranks_every_event_once(spark):
 def test_product_coverage(spark):
     rows = spark.createDataFrame([("a", "x"), ("a", "x"), ("a", "y"), ("b", None)], "vendor string, product_name string")
     assert {tuple(row) for row in analytics.approx_product_coverage(rows).collect()} == {("a", 2.0, 3), ("b", 0.0, 1)}
+
+
+def test_filters_do_not_parse_payloads_again(spark):
+    feed = spark.range(3).selectExpr("id as batch_id", "id as seq", "'v' as vendor", """concat('{"a": ', id, '}') as raw_payload""")
+    observations = payload.field_observations(payload.parse_records(feed))
+    plan = observations._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "MapType" in line]
+    assert [(row.seq, row.field, row.type_label) for row in observations.orderBy("seq").collect()] == [(n, "a", "int") for n in range(3)]
