@@ -22,7 +22,7 @@ def rename_candidates(parsed: DataFrame) -> DataFrame:
     records = usable(parsed)
     order = Window.partitionBy("vendor").orderBy("dt")
     days = records.select("vendor", "dt").distinct().select("vendor", "dt", F.lead("dt").over(order).alias("next_dt"))
-    fields = records.select("vendor", "dt", F.explode("fields").alias("f")).groupBy("vendor", "dt", F.col("f.field").alias("field")).agg(
+    fields = records.select("vendor", "dt", F.explode_outer("fields").alias("f")).where("f is not null").groupBy("vendor", "dt", F.col("f.field").alias("field")).agg(
         F.count("*").alias("n"), F.array_remove(F.collect_set("f.type_label"), NULL_LABEL).alias("labels")
     )
     lives = fields.groupBy("vendor", "field").agg(
@@ -46,7 +46,7 @@ def proposed_field_map(parsed: DataFrame, field_map: DataFrame) -> DataFrame:
     choice = votes.groupBy("name").agg(F.min(F.struct((-F.col("support")).alias("minus"), "canonical_field")).alias("best"))
     choice = choice.select("name", "best.canonical_field", (-F.col("best.minus")).alias("support"))
     new = usable(parsed).join(field_map.select("vendor").distinct(), "vendor", "left_anti")
-    fields = new.select("vendor", F.explode("fields").alias("f")).withColumn("name", F.lower("f.field")).join(F.broadcast(choice), "name")
+    fields = new.select("vendor", F.explode_outer("fields").alias("f")).where("f is not null").withColumn("name", F.lower("f.field")).join(F.broadcast(choice), "name")
     fits = F.when(F.col("canonical_field") == PRODUCT_NAME, F.col("f.type_label") == "str").otherwise(normalize_price(F.col("f.value"), F.col("f.type_label")).isNotNull())
     return fields.groupBy("vendor", F.col("f.field").alias("raw_field"), "canonical_field", "support").agg(
         F.count("*").alias("records"), F.count_if(fits).alias("fitting")
