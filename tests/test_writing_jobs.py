@@ -251,3 +251,17 @@ def test_new_silver_rows_get_ids_of_their_own(spark, sf0001, scratch_dir):
     ids = daily.stored_silver(spark, wh).select("id")
     assert ids.distinct().count() == ids.where("id is not null").count() == silver.count() + 2
     assert compare.diff(compare.spark_rows(daily.stored_silver(spark, wh).where("batch_id != 9").select(*silver.columns)), compare.spark_rows(silver)) == ""
+
+
+def test_a_retry_reads_earlier_landings_once(spark, scratch_dir):
+    wh = daily.Warehouse(scratch_dir)
+    day = datetime.date(2026, 3, 1)
+    schema = "batch_id long, seq long, vendor string, dt date, scraped_at timestamp, raw_payload string"
+    land = lambda batch, payload: bronze.land_bronze(spark.createDataFrame([(batch, 0, "v", day, datetime.datetime(2026, 3, 1), payload)], schema), wh.bronze)
+    types = lambda landed: [tuple(row) for row in daily.registry_before(landed, None, 9, wh).select("vendor", "field", "type").collect()]
+    land(1, '{"a": 1}')
+    landed = daily.landed_records(spark, wh)
+    assert types(landed) == [("v", "a", "int")]
+    assert types(landed.limit(0)) == [("v", "a", "int")]
+    land(2, '{"a": "x"}')
+    assert types(daily.landed_records(spark, wh)) == [("v", "a", "str")]
