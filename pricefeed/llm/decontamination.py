@@ -30,8 +30,6 @@ from pricefeed.llm.words import Words, chain, lists, sliced, words
 
 #: Words of a block, hashed terms, latent dimensions, items that are searched in one pass.
 BLOCK, TERMS, LATENT, ITEMS = 12, 1 << 14, 64, 4096
-#: Documents on which the latent directions are fitted.
-FITTED = 50_000
 #: Cosine from which words are compared; reworded items with fewer words can't be told from chance.
 CLOSE, LEAST_WORDS = 0.5, 5
 #: Words of a verbatim run that is proof enough, and of the shortest item that is looked up; characters count half.
@@ -90,8 +88,7 @@ def _summed(encoded: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarra
 def latent_terms(encoded: DataFrame, seed: int = 7) -> np.ndarray:
     """A row of latent coordinates for each term; those of a passage are the sum over its words.
 
-    Term weights count all documents. The directions are fitted on about :data:`FITTED` of
-    them, chosen by a hash of the id; every document is searched with them.
+    Term weights and directions are fitted on all documents.
     """
 
     def count(total: np.ndarray, terms: np.ndarray) -> None:
@@ -101,7 +98,6 @@ def latent_terms(encoded: DataFrame, seed: int = 7) -> np.ndarray:
     counts = _summed(encoded, (TERMS + 2,), count)
     idf = np.log((1 + counts[-1]) / (1 + np.minimum(counts[:TERMS], counts[-1])))
     random = np.random.default_rng(seed).standard_normal((TERMS, LATENT))
-    sample = encoded.where(F.pmod(F.xxhash64("doc_id"), F.lit(-(-encoded.count() // FITTED) or 1)) == 0)
 
     def weighted(directions: np.ndarray) -> np.ndarray:
         return np.vstack([idf[:, None] * directions, np.zeros((1, LATENT))]).astype(np.float32)
@@ -115,14 +111,14 @@ def latent_terms(encoded: DataFrame, seed: int = 7) -> np.ndarray:
         begins = np.flatnonzero(np.diff(flat[order], prepend=-1))
         total[flat[order][begins]] += np.add.reduceat(image[order // BLOCK], begins, axis=0)
 
-    basis, _ = np.linalg.qr(idf[:, None] * _summed(sample, (TERMS + 1, LATENT), there_and_back)[:TERMS])
+    basis, _ = np.linalg.qr(idf[:, None] * _summed(encoded, (TERMS + 1, LATENT), there_and_back)[:TERMS])
     measured = weighted(basis)
 
     def gram(total: np.ndarray, terms: np.ndarray) -> None:
         image = measured[terms].sum(axis=1)
         total += image.T @ image
 
-    squares, turn = np.linalg.eigh(_summed(sample, (LATENT, LATENT), gram))
+    squares, turn = np.linalg.eigh(_summed(encoded, (LATENT, LATENT), gram))
     scale = np.where(squares > 1e-6 * max(squares.max(), 1e-30), 1 / np.sqrt(np.maximum(squares, 1e-30)), 0)
     return weighted(basis @ (turn * scale) * np.sqrt(1 + counts[-1]))
 

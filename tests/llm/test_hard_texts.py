@@ -2,6 +2,9 @@
 
 import time
 
+from pyspark.sql import functions as F
+
+from pricefeed.llm import decontamination
 from pricefeed.llm.credentials import credentials
 from pricefeed.llm.licences import file_licences
 from pricefeed.llm.quotations import conversations_from_quotes
@@ -36,3 +39,10 @@ def test_time_grows_with_the_text(spark):
         run(table(10)).count()
         short, long = (seconds(lambda: run(table(n)).collect()) for n in (10_000, 40_000))
         assert long < 6 * short + 2
+
+
+def test_latent_terms_know_the_words_of_every_document(spark):
+    word = F.when(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0, 3).otherwise(5)
+    encoded = spark.range(50_001).withColumnRenamed("id", "doc_id").withColumn("words", F.array(word))
+    latent = decontamination.latent_terms(encoded)
+    assert abs(latent[3]).max() > 0 and abs(latent[5]).max() > 0
