@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricefeed.functions.json_fields import field_label
 from pricefeed.operators.drift import NEW_FIELD, TYPE_CHANGE
 from pricefeed.operators.payload import BLANK, MALFORMED, NOT_OBJECT, USABLE
 
@@ -108,7 +109,7 @@ def unmapped_field_profile(mapped: DataFrame) -> DataFrame:
     )
     per_field = unmapped.groupBy("vendor", F.col("f.field").alias("field")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.array_sort(F.collect_set(F.col("f.type_label"))).alias("type_labels"),
+        F.array_sort(F.collect_set(field_label(F.col("f")))).alias("type_labels"),
         F.max(F.exists("_mapped", lambda k: F.lower(k) == F.lower(F.col("f.field")))).alias("near_mapped"),
     )
     return per_field.join(usable_per_vendor, "vendor").select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricefeed.functions.json_fields import field_label
 from pricefeed.functions.prices import normalize_price
 from pricefeed.operators.harmonize import PRODUCT_NAME
 from pricefeed.operators.payload import usable
@@ -23,7 +24,7 @@ def rename_candidates(parsed: DataFrame) -> DataFrame:
     order = Window.partitionBy("vendor").orderBy("dt")
     days = records.select("vendor", "dt").distinct().select("vendor", "dt", F.lead("dt").over(order).alias("next_dt"))
     fields = records.select("vendor", "dt", F.explode_outer("fields").alias("f")).where("f is not null").groupBy("vendor", "dt", F.col("f.field").alias("field")).agg(
-        F.count("*").alias("n"), F.array_remove(F.collect_set("f.type_label"), NULL_LABEL).alias("labels")
+        F.count("*").alias("n"), F.array_remove(F.collect_set(field_label(F.col("f"))), NULL_LABEL).alias("labels")
     )
     lives = fields.groupBy("vendor", "field").agg(
         F.sum("n").alias("records"), F.min("dt").alias("first"), F.max("dt").alias("dt"),
@@ -47,7 +48,7 @@ def proposed_field_map(parsed: DataFrame, field_map: DataFrame) -> DataFrame:
     choice = choice.select("name", "best.canonical_field", (-F.col("best.minus")).alias("support"))
     new = usable(parsed).join(field_map.select("vendor").distinct(), "vendor", "left_anti")
     fields = new.select("vendor", F.explode_outer("fields").alias("f")).where("f is not null").withColumn("name", F.lower("f.field")).join(F.broadcast(choice), "name")
-    fits = F.when(F.col("canonical_field") == PRODUCT_NAME, F.col("f.type_label") == "str").otherwise(normalize_price(F.col("f.value"), F.col("f.type_label")).isNotNull())
+    fits = F.when(F.col("canonical_field") == PRODUCT_NAME, field_label(F.col("f")) == "str").otherwise(normalize_price(F.col("f.value"), field_label(F.col("f"))).isNotNull())
     return fields.groupBy("vendor", F.col("f.field").alias("raw_field"), "canonical_field", "support").agg(
         F.count("*").alias("records"), F.count_if(fits).alias("fitting")
     ).select("vendor", "raw_field", "canonical_field", "support", "records", "fitting")

@@ -66,3 +66,19 @@ def test_filters_do_not_parse_payloads_again(spark):
     plan = observations._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Filter" in line and "MapType" in line]
     assert [(row.seq, row.field, row.type_label) for row in observations.orderBy("seq").collect()] == [(n, "a", "int") for n in range(3)]
+
+
+def test_repeated_keys_keep_their_first_place_and_last_value(spark):
+    rows = [(1, 1, "v", '{"a":1,"b":"x","a":[2.0],"c":null,"b":7}'), (1, 2, "v", "{}"), (1, 3, "v", '{"tags":["]",{"b":1}],"a":true}')]
+    parsed = payload.parse_records(spark.createDataFrame(rows, "batch_id long, seq long, vendor string, raw_payload string"))
+    found = {(row.seq, row.field_pos, row.field, row.value_json, row.type_label) for row in payload.unwrap_payload(parsed).collect()}
+    assert found == {
+        (1, 0, "a", "[2.0]", "list"), (1, 1, "b", "7", "int"), (1, 2, "c", "null", "NoneType"),
+        (3, 0, "tags", '["]",{"b":1}]', "list"), (3, 1, "a", "true", "bool"),
+    }
+
+
+def test_types_are_told_only_for_fields_in_use(spark):
+    feed = spark.range(3).selectExpr("id as batch_id", "id as seq", "'v' as vendor", """concat('{"a": ', id, '}') as raw_payload""")
+    plan = payload.parse_records(feed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "schema_of_variant" not in plan and "to_json" not in plan
