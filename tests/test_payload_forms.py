@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from pricefeed.operators import analytics, marts, payload
+from pricefeed.operators import analytics, drift, marts, payload
 from pricefeed.operators.harmonize import harmonize, with_reject_reason
 from pricefeed.sources import bronze
 
@@ -82,3 +82,11 @@ def test_types_are_told_only_for_fields_in_use(spark):
     feed = spark.range(3).selectExpr("id as batch_id", "id as seq", "'v' as vendor", """concat('{"a": ', id, '}') as raw_payload""")
     plan = payload.parse_records(feed)._jdf.queryExecution().optimizedPlan().toString()
     assert "schema_of_variant" not in plan and "to_json" not in plan
+
+
+def test_the_registry_is_built_without_sorting_fields(spark):
+    rows = [(1, 1, "v", "a", "int"), (1, 2, "v", "a", "str"), (2, 1, "v", "a", "int"), (1, 9, "v", "b", "str"), (1, 8, "v", "b", "int")]
+    seen = drift.registry_after(spark.createDataFrame(rows, "batch_id long, seq long, vendor string, field string, type_label string"))
+    assert {tuple(row) for row in seen.collect()} == {("v", "a", "int"), ("v", "b", "str")}
+    first_steps = seen._jdf.queryExecution().sparkPlan().toString().splitlines()[-3:]
+    assert any("HashAggregate" in line for line in first_steps) and not any("SortAggregate" in line for line in first_steps)
