@@ -90,3 +90,12 @@ def test_the_registry_is_built_without_sorting_fields(spark):
     assert {tuple(row) for row in seen.collect()} == {("v", "a", "int"), ("v", "b", "str")}
     first_steps = seen._jdf.queryExecution().sparkPlan().toString().splitlines()[-3:]
     assert any("HashAggregate" in line for line in first_steps) and not any("SortAggregate" in line for line in first_steps)
+
+
+def test_drift_is_the_same_however_records_are_cut_into_chunks(spark):
+    labels = ["int", "int", "str", "str", "str", "int", "int", "int", "str"]
+    rows = [(1, n, "v", "a", 0, label) for n, label in enumerate(labels)]
+    seen = spark.createDataFrame(rows, "batch_id long, seq long, vendor string, field string, field_pos int, type_label string")
+    for chunk_rows in (1, 3, 4, 100):
+        events = {(e.seq, e.kind, e.old_type, e.new_type) for e in drift.detect_drift(seen, chunk_rows=chunk_rows).collect()}
+        assert events == {(0, "new_field", None, "int"), (2, "type_change", "int", "str"), (5, "type_change", "str", "int"), (8, "type_change", "int", "str")}
