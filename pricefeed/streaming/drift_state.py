@@ -25,7 +25,7 @@ def start_drift(
     seed = registry_seed(drift_log_seed)
 
     def handle(records: DataFrame, epoch: int) -> None:
-        observations = materialize(field_observations(prepare_records(records)))
+        observations = materialize(field_observations(prepare_records(records, json_texts=False)))
         write_drift(observations, epoch, tables, seed, detected_at)
 
     return start_stream(spark, bronze_root, tables, handle, landings_per_trigger, available_now)

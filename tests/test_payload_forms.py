@@ -84,6 +84,22 @@ def test_types_are_told_only_for_fields_in_use(spark):
     assert "schema_of_variant" not in plan and "to_json" not in plan
 
 
+def test_values_are_kept_as_text_only_where_variants_fall_short(spark):
+    texts = ['{"a":1,"b":"x","c":2.0,"d":1e3}', '{"a" : [2.0]}', '{"a":1234567890123456789012}']
+    rows = [(1, n, "v", text) for n, text in enumerate(texts)]
+    feed = spark.createDataFrame(rows, "batch_id long, seq long, vendor string, raw_payload string")
+    kept = lambda parsed: {row.seq for row in parsed.where(F.exists("fields", lambda f: f["text"].isNotNull())).collect()}
+    parsed, for_types = payload.parse_records(feed), payload.parse_records(feed, json_texts=False)
+    assert (kept(parsed), kept(for_types)) == ({1, 2}, {2})
+    found = {(row.seq, row.field): (row.value_json, row.type_label) for row in payload.unwrap_payload(parsed).collect()}
+    assert found == {
+        (0, "a"): ("1", "int"), (0, "b"): ('"x"', "str"), (0, "c"): ("2.0", "float"), (0, "d"): ("1000.0", "float"),
+        (1, "a"): ("[2.0]", "list"), (2, "a"): ("1234567890123456789012", "int"),
+    }
+    labels = {(row.seq, row.field): row.type_label for row in payload.field_observations(for_types).collect()}
+    assert labels == {key: label for key, (_, label) in found.items()}
+
+
 def test_the_registry_is_built_without_sorting_fields(spark):
     rows = [(1, 1, "v", "a", "int"), (1, 2, "v", "a", "str"), (2, 1, "v", "a", "int"), (1, 9, "v", "b", "str"), (1, 8, "v", "b", "int")]
     seen = drift.registry_after(spark.createDataFrame(rows, "batch_id long, seq long, vendor string, field string, type_label string"))
