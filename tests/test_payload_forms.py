@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from pricefeed.functions.json_fields import field_json
 from pricefeed.operators import analytics, drift, marts, payload
 from pricefeed.operators.harmonize import harmonize, with_reject_reason
 from pricefeed.sources import bronze
@@ -100,6 +101,13 @@ def test_values_are_kept_as_text_only_where_variants_fall_short(spark):
     assert labels == {key: label for key, (_, label) in found.items()}
 
 
+def test_a_value_is_described_once_inside_a_lambda(spark):
+    rows = spark.range(1).select(F.array(F.struct(F.parse_json(F.lit("2.0")).alias("value"), F.lit("2.0").alias("text"))).alias("fields"))
+    described = rows.select(F.transform("fields", field_json).alias("json"))
+    assert described.first().json == ["2.0"]
+    assert described._jdf.queryExecution().analyzed().toString().count("schema_of_variant") == 1
+
+
 def test_the_registry_is_built_without_sorting_fields(spark):
     rows = [(1, 1, "v", "a", "int"), (1, 2, "v", "a", "str"), (2, 1, "v", "a", "int"), (1, 9, "v", "b", "str"), (1, 8, "v", "b", "int")]
     seen = drift.registry_after(spark.createDataFrame(rows, "batch_id long, seq long, vendor string, field string, type_label string"))
